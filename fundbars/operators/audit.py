@@ -20,7 +20,8 @@ from fundbars.operators.ingest import (
     classify_payloads,
     complete_records,
     good_landed_records,
-    series_records,
+    landed_records,
+    records_of,
 )
 
 
@@ -100,7 +101,7 @@ def bar_revision_audit(bars: DataFrame, payloads: DataFrame) -> DataFrame:
 def load_backlog(payloads: DataFrame, bars: DataFrame) -> DataFrame:
     """Per fund: landed sessions, stored bars, landed sessions not stored, newest of each."""
     landed = (
-        complete_records(series_records(classify_payloads(payloads)))
+        complete_records(records_of(landed_records(payloads)))
         .select(*BAR_KEY)
         .distinct()
         .withColumn("is_landed", F.lit(True))

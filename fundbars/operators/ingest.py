@@ -29,10 +29,26 @@ _ID_DAY_SPAN = 200_000
 _ID_EPOCH = "1900-01-01"
 
 
+def spread_requests(payloads: DataFrame) -> DataFrame:
+    """Hash-partition landed rows by request when the scan is too coarse for the cluster.
+
+    JSON parsing is the costly step; a landing stored as a few large files
+    would otherwise parse in a few tasks.  Partitioning by
+    ``(run_id, request_seq)`` also places copies of a file together, so the
+    copy deduplications that follow need no further shuffle.  A scan that
+    already yields enough splits is left alone.
+    """
+    spark = payloads.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= parallelism:
+        return payloads
+    return payloads.repartition(parallelism, *REQUEST_KEY)
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Landed rows (copies kept) with ``status`` and the parsed ``series`` of good ones."""
     status = P.response_status(F.col("http_status"), F.col("body"))
-    return payloads.select(
+    return spread_requests(payloads).select(
         "run_id",
         "request_seq",
         "symbol",
@@ -51,49 +67,28 @@ def payload_classify(payloads: DataFrame) -> DataFrame:
     )
 
 
-def request_summaries(payloads: DataFrame) -> DataFrame:
-    """One row per distinct request with what the cutoff and cursor rules need.
+def landed_records(payloads: DataFrame) -> DataFrame:
+    """Every landed row exploded into its series records, typed (copies kept).
 
-    Computed per landed row with higher-order functions over the series map,
-    so the series is never exploded here: ``null_date`` (some record key is
-    not a calendar date), ``max_date`` (latest record date), ``bad_max``
-    (latest date of a record with an unreadable value) and ``records``.
+    A row without records (failed response, empty series) keeps one row
+    with NULL ``date_text``, so request-level facts survive the explode.
+    This is the only place response bodies are parsed; jobs materialize it
+    once and derive summaries, batches and quarantine from it.
     """
-    entries = F.map_entries(F.col("series"))
-    dated = F.transform(
-        entries,
-        lambda e: F.struct(
-            P.parse_date(e["key"]).alias("d"),
-            P.values_complete(e["value"]).alias("ok"),
-        ),
-    )
-    per_row = classify_payloads(payloads).select(
+    c = classify_payloads(payloads)
+    exploded = c.select(
         *REQUEST_KEY,
         "symbol",
         "landed_at",
         "status",
-        F.coalesce(F.exists(dated, lambda r: r["d"].isNull()), F.lit(False)).alias("null_date"),
-        F.array_max(F.transform(dated, lambda r: r["d"])).alias("max_date"),
-        F.array_max(F.transform(F.filter(dated, lambda r: ~r["ok"]), lambda r: r["d"])).alias("bad_max"),
-        F.coalesce(F.size(entries), F.lit(0)).alias("records"),
-    )
-    return per_row.dropDuplicates(REQUEST_KEY)
-
-
-def series_records(classified: DataFrame) -> DataFrame:
-    """Explode the series of every 'ok' landed row into typed records (copies kept)."""
-    ok = classified.filter(F.col("status") == P.OK)
-    exploded = ok.select(
-        *REQUEST_KEY,
-        "symbol",
-        "landed_at",
-        F.explode(F.col("series")).alias("date_text", "record"),
+        F.explode_outer(F.col("series")).alias("date_text", "record"),
     )
     values = P.parsed_values(F.col("record"))
     out = exploded.select(
         *REQUEST_KEY,
         "symbol",
         "landed_at",
+        "status",
         "date_text",
         P.parse_date(F.col("date_text")).alias("price_date"),
         *[v.alias(n) for v, n in zip(values, BAR_VALUES)],
@@ -102,7 +97,37 @@ def series_records(classified: DataFrame) -> DataFrame:
     bad = F.col("price_date").isNull()
     for n in BAR_VALUES:
         bad = bad | F.col(n).isNull()
-    return out.withColumn("bad", bad)
+    return out.withColumn("bad", F.col("date_text").isNotNull() & bad)
+
+
+def records_of(landed: DataFrame) -> DataFrame:
+    """The series records of good responses (rows with a ``date_text``)."""
+    return landed.filter((F.col("status") == P.OK) & F.col("date_text").isNotNull())
+
+
+def summaries_of(landed: DataFrame) -> DataFrame:
+    """One row per distinct request with what the cutoff and cursor rules need.
+
+    ``null_date``: some record key is not a calendar date; ``max_date``:
+    latest record date; ``bad_max``: latest date of a record with an
+    unreadable value.  All aggregates ignore copies of a file, and a
+    request's records sit in one partition, so partial aggregation leaves
+    one row per request before any shuffle.
+    """
+    rec = F.col("date_text").isNotNull()
+    return landed.groupBy(*REQUEST_KEY).agg(
+        F.first("symbol").alias("symbol"),
+        F.first("landed_at").alias("landed_at"),
+        F.first("status").alias("status"),
+        F.coalesce(F.bool_or(rec & F.col("price_date").isNull()), F.lit(False)).alias("null_date"),
+        F.max("price_date").alias("max_date"),
+        F.max(F.when(rec & F.col("bad"), F.col("price_date"))).alias("bad_max"),
+    )
+
+
+def request_summaries(payloads: DataFrame) -> DataFrame:
+    """Per-request summary straight from landed payloads (see :func:`summaries_of`)."""
+    return summaries_of(landed_records(payloads))
 
 
 EXPLODE_COLUMNS = [*REQUEST_KEY, "symbol", "date_text", "price_date", *BAR_VALUES, "bad"]
@@ -110,24 +135,21 @@ EXPLODE_COLUMNS = [*REQUEST_KEY, "symbol", "date_text", "price_date", *BAR_VALUE
 
 def payload_explode(payloads: DataFrame) -> DataFrame:
     """Typed daily records of every good response, one per series entry, with a ``bad`` flag."""
-    return (
-        series_records(classify_payloads(payloads))
-        .dropDuplicates([*REQUEST_KEY, "date_text"])
-        .select(*EXPLODE_COLUMNS)
-    )
+    return records_of(landed_records(payloads)).dropDuplicates([*REQUEST_KEY, "date_text"]).select(*EXPLODE_COLUMNS)
 
 
 def bad_record_quarantine(payloads: DataFrame) -> DataFrame:
-    """Records of good responses that cannot become bars, with the reason.
+    """Records of good responses that cannot become bars, with the reason."""
+    return quarantine_of(landed_records(payloads))
+
+
+def quarantine_of(landed: DataFrame) -> DataFrame:
+    """Bad records with the reason.
 
     ``bad_date`` when the key is not a calendar date, ``missing_field`` when a
     field is absent, else ``bad_number``.  Cursors are not consulted.
     """
-    recs = (
-        series_records(classify_payloads(payloads))
-        .filter(F.col("bad"))
-        .dropDuplicates([*REQUEST_KEY, "date_text"])
-    )
+    recs = records_of(landed).filter(F.col("bad")).dropDuplicates([*REQUEST_KEY, "date_text"])
     reason = (
         F.when(F.col("price_date").isNull(), F.lit("bad_date"))
         .when(~F.col("fields_present"), F.lit("missing_field"))
@@ -168,7 +190,7 @@ def judged_requests(payloads: DataFrame, cursors: DataFrame) -> DataFrame:
     The run-level minimum is a window over ``run_id``; a run holds a handful
     of requests, so its partitions stay small.
     """
-    s = _with_cursor(request_summaries(payloads), cursors)
+    s = _with_cursor(summaries_of(landed_records(payloads)), cursors)
     s = s.withColumn("failed", request_failed(F.col("cursor")))
     run = Window.partitionBy("run_id")
     s = s.withColumn("first_failure_seq", F.min(F.when(F.col("failed"), F.col("request_seq"))).over(run))
@@ -246,7 +268,7 @@ def complete_records(records: DataFrame) -> DataFrame:
 def load_batch(payloads: DataFrame, cursors: DataFrame) -> DataFrame:
     """Deduplicated new bars of one load: kept requests, after the cursor, latest response wins."""
     kept = judged_requests(payloads, cursors).filter("kept").select(*REQUEST_KEY)
-    recs = series_records(classify_payloads(payloads))
+    recs = records_of(landed_records(payloads))
     recs = recs.join(small_side(kept), REQUEST_KEY, "left_semi")
     recs = _with_cursor(complete_records(recs), cursors)
     recs = recs.filter(after_cursor(F.col("price_date"), F.col("cursor")))
@@ -323,8 +345,7 @@ def cursor_advance(cursors: DataFrame, batch: DataFrame, now: TimestampLike = No
 
 def good_landed_records(payloads: DataFrame) -> DataFrame:
     """Latest complete landed record per ``(symbol, price_date)`` over all good responses."""
-    recs = complete_records(series_records(classify_payloads(payloads)))
-    return latest_per_bar(recs)
+    return latest_per_bar(complete_records(records_of(landed_records(payloads))))
 
 
 def bar_backfill(target: DataFrame, payloads: DataFrame, now: TimestampLike = None) -> DataFrame:

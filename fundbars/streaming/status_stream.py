@@ -23,17 +23,22 @@ KEY = ["landed_date", "status"]
 
 
 def status_updates(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Streaming day/status totals; ``lateness`` bounds how far arrival order may lag."""
+    """Streaming day/status totals; ``lateness`` bounds how far arrival order may lag.
+
+    The watermark needs a zoned timestamp, so ``landed_at`` (wall-clock UTC
+    without zone) is cast for event time only; the landing day is taken from
+    the zone-less value, so it does not depend on the session time zone.
+    The aggregation state holds one count per day and outcome.
+    """
     s = stream.select(
         "run_id",
         "request_seq",
-        "landed_at",
+        F.to_date("landed_at").alias("landed_date"),
+        F.col("landed_at").cast("timestamp").alias("event_time"),
         P.response_status(F.col("http_status"), F.col("body")).alias("status"),
     )
-    s = s.withWatermark("landed_at", lateness).dropDuplicatesWithinWatermark(["run_id", "request_seq"])
-    return s.groupBy(F.window("landed_at", "1 day"), "status").agg(F.count("*").alias("payloads")).select(
-        F.to_date(F.col("window.start")).alias("landed_date"), "status", "payloads"
-    )
+    s = s.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["run_id", "request_seq"])
+    return s.groupBy("landed_date", "status").agg(F.count("*").alias("payloads"))
 
 
 def _version_path(root: str, batch_id: int) -> str:
