@@ -222,3 +222,17 @@ def late_landings(payload_rows):
         if later:
             out[key] = len(later)
     return out
+
+
+def complete_landed(payload_rows):
+    """Latest complete record per (symbol, date) over all 'ok' responses: values and (run, seq)."""
+    best = {}
+    reqs = distinct_requests(payload_rows)
+    for key in sorted(reqs):
+        status, recs = summarize(reqs[key])
+        if status != "ok":
+            continue
+        for text, d, *vals, _p in recs:
+            if d is not None and all(v is not None for v in vals):
+                best[(reqs[key]["symbol"], d)] = (tuple(vals), key)
+    return best
