@@ -101,8 +101,13 @@ def landed_records(payloads: DataFrame) -> DataFrame:
 
 
 def records_of(landed: DataFrame) -> DataFrame:
-    """The series records of good responses (rows with a ``date_text``)."""
-    return landed.filter((F.col("status") == P.OK) & F.col("date_text").isNotNull())
+    """The series records of good responses (rows with a ``date_text``).
+
+    Only 'ok' responses carry a parsed series, so the record test alone
+    selects them; testing the status here would let the optimizer push the
+    response classification below the request spreading, into the scan.
+    """
+    return landed.filter(F.col("date_text").isNotNull())
 
 
 def summaries_of(landed: DataFrame) -> DataFrame:
