@@ -26,7 +26,7 @@ MART_NAMES = ("fact_prices", "daily_performance", "volatility_ranking", "benchma
 RESULT_COLUMNS = ["name", "kind", "rows", "passed"]
 
 
-class TestsFailed(RuntimeError):
+class DataTestsFailed(RuntimeError):
     """Raised after a refresh when a column test failed (the marts stay published)."""
 
 
@@ -37,7 +37,7 @@ class RefreshResult:
 
     def raise_for_failures(self) -> None:
         if self.failed_tests:
-            raise TestsFailed(f"{self.failed_tests} data test(s) failed")
+            raise DataTestsFailed(f"{self.failed_tests} data test(s) failed")
 
 
 def mart_path(root: str, name: str) -> str:
