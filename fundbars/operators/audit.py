@@ -8,10 +8,11 @@ attributes that were not valid on their date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundbars.functions.joins import small_side
+from fundbars.functions.scans import BLOCK, block_count, blocked_running, with_order_blocks
 from fundbars.operators.dimensions import holds, is_current, versions_for_join
 from fundbars.operators.ingest import (
     BAR_KEY,
@@ -33,7 +34,7 @@ def payload_status_counts(payloads: DataFrame) -> DataFrame:
     return c.groupBy("landed_date", "status").agg(F.count("*").alias("payloads"))
 
 
-def late_landings(payloads: DataFrame) -> DataFrame:
+def late_landings(payloads: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
     """Responses that arrived after a response of a later run for the same fund.
 
     For a response of run ``a`` landed at ``L`` this counts the distinct
@@ -41,22 +42,25 @@ def late_landings(payloads: DataFrame) -> DataFrame:
     pairing every response with every other of its fund, each fund's runs
     are numbered in run order; a suffix minimum of landing times finds the
     late responses, a sweep over landing times gives the last run position
-    landed before ``L``, and only the run positions in between are
-    expanded and checked.  The work is proportional to how late files are,
-    not to the square of a fund's history.
+    landed before ``L``, and only the run positions in between are expanded
+    and checked, so the work follows how late files are.  The three scans
+    are blocked (:mod:`fundbars.functions.scans`), so the fund that appears
+    in every run is spread over many tasks.
     """
     req = payloads.select(*REQUEST_KEY, "symbol", "landed_at").dropDuplicates(REQUEST_KEY)
     runs = req.groupBy("symbol", "run_id").agg(F.min("landed_at").alias("m"))
-    by_run = Window.partitionBy("symbol").orderBy("run_id")
-    runs = runs.withColumn("pos", F.row_number().over(by_run)).withColumn(
-        "later_min", F.min("m").over(by_run.rowsBetween(1, Window.unboundedFollowing))
-    )
+    blocks = block_count(runs, rows_per_block)
+    fwd = with_order_blocks(runs, ["run_id"], blocks)
+    runs = blocked_running(fwd, ["symbol"], ["run_id"], F.lit(1), "sum", "pos", include_current=True).drop(BLOCK)
+    back = [F.col("run_id").desc()]
+    runs = blocked_running(with_order_blocks(runs, back, blocks), ["symbol"], back, F.col("m"), "min", "later_min")
+    runs = runs.drop(BLOCK)
     q = req.join(runs.select("symbol", "run_id", "pos", "later_min"), ["symbol", "run_id"])
     late = q.filter(F.col("later_min") < F.col("landed_at"))
 
     # Sweep: for each late response, the highest run position landed strictly before it.
     events = late.select(
-        "symbol", *REQUEST_KEY, F.col("landed_at").alias("t"), F.lit(0).alias("kind"), F.lit(None).cast("int").alias("p")
+        "symbol", *REQUEST_KEY, F.col("landed_at").alias("t"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("p")
     ).unionByName(
         runs.select(
             "symbol",
@@ -64,11 +68,12 @@ def late_landings(payloads: DataFrame) -> DataFrame:
             F.lit(None).cast("int").alias("request_seq"),
             F.col("m").alias("t"),
             F.lit(1).alias("kind"),
-            F.col("pos").alias("p"),
+            F.col("pos").cast("long").alias("p"),
         )
     )
-    sweep = Window.partitionBy("symbol").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    hi = events.withColumn("hi", F.max("p").over(sweep)).filter(F.col("kind") == 0).select(*REQUEST_KEY, "hi")
+    sweep = ["t", "kind"]
+    events = blocked_running(with_order_blocks(events, sweep, blocks), ["symbol"], sweep, F.col("p"), "max", "hi", True)
+    hi = events.filter(F.col("kind") == 0).select(*REQUEST_KEY, "hi")
 
     cand = late.join(hi, REQUEST_KEY).withColumn(
         "p", F.explode(F.sequence(F.col("pos") + 1, F.greatest(F.col("hi"), F.col("pos") + 1)))

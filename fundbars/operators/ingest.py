@@ -30,19 +30,19 @@ _ID_EPOCH = "1900-01-01"
 
 
 def spread_requests(payloads: DataFrame) -> DataFrame:
-    """Hash-partition landed rows by request when the scan is too coarse for the cluster.
+    """Spread landed rows over the cluster when the scan is too coarse for it.
 
     JSON parsing is the costly step; a landing stored as a few large files
-    would otherwise parse in a few tasks.  Partitioning by
-    ``(run_id, request_seq)`` also places copies of a file together, so the
-    copy deduplications that follow need no further shuffle.  A scan that
-    already yields enough splits is left alone.
+    would otherwise parse in a few tasks.  Rows are dealt round-robin, not by
+    key, so many copies of one file cannot pile up in one task (the copy
+    deduplications aggregate partially before their own shuffle).  A scan
+    that already yields enough splits is left alone.
     """
     spark = payloads.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
     if payloads.rdd.getNumPartitions() >= parallelism:
         return payloads
-    return payloads.repartition(parallelism, *REQUEST_KEY)
+    return payloads.repartition(parallelism)
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:

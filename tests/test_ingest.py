@@ -169,8 +169,8 @@ def _scenario():
     ]
 
 
-@pytest.mark.parametrize("order", ["run", "arrival"])
-def test_incremental_load_matches_sequential_model(spark, scratch_dir, order):
+@pytest.mark.parametrize("order, rows_per_block", [("run", 1_000_000), ("arrival", 1_000_000), ("run", 2), ("arrival", 3)])
+def test_incremental_load_matches_sequential_model(spark, scratch_dir, order, rows_per_block):
     from fundbars.operators.replay import ARRIVAL_ORDER, RUN_ORDER
 
     rows = _scenario()
@@ -183,6 +183,7 @@ def test_incremental_load_matches_sequential_model(spark, scratch_dir, order):
         bars_df(spark, stored),
         cursors_df(spark, {"AAAA": "2024-03-28"}),
         order=RUN_ORDER if order == "run" else ARRIVAL_ORDER,
+        rows_per_block=rows_per_block,
     )
     b0 = {("AAAA", dt.date(2024, 3, 28)): (D("1"), D("2"), D("1"), D("1.5"), 10)}
     exp_bars, exp_cursors, _ = brute.replay(as_dicts(rows), b0, {"AAAA": dt.date(2024, 3, 28)}, order)
