@@ -51,9 +51,9 @@ def late_landings(payloads: DataFrame, rows_per_block: int = 1_000_000) -> DataF
     runs = req.groupBy("symbol", "run_id").agg(F.min("landed_at").alias("m"))
     blocks = block_count(runs, rows_per_block)
     fwd = with_order_blocks(runs, ["run_id"], blocks)
-    runs = blocked_running(fwd, ["symbol"], ["run_id"], F.lit(1), "sum", "pos", include_current=True).drop(BLOCK)
+    runs = blocked_running(fwd, ["symbol"], ["run_id"], F.lit(1), "sum", "pos", True, blocks).drop(BLOCK)
     back = [F.col("run_id").desc()]
-    runs = blocked_running(with_order_blocks(runs, back, blocks), ["symbol"], back, F.col("m"), "min", "later_min")
+    runs = blocked_running(with_order_blocks(runs, back, blocks), ["symbol"], back, F.col("m"), "min", "later_min", False, blocks)
     runs = runs.drop(BLOCK)
     q = req.join(runs.select("symbol", "run_id", "pos", "later_min"), ["symbol", "run_id"])
     late = q.filter(F.col("later_min") < F.col("landed_at"))
@@ -72,7 +72,9 @@ def late_landings(payloads: DataFrame, rows_per_block: int = 1_000_000) -> DataF
         )
     )
     sweep = ["t", "kind"]
-    events = blocked_running(with_order_blocks(events, sweep, blocks), ["symbol"], sweep, F.col("p"), "max", "hi", True)
+    events = blocked_running(
+        with_order_blocks(events, sweep, blocks), ["symbol"], sweep, F.col("p"), "max", "hi", True, blocks
+    )
     hi = events.filter(F.col("kind") == 0).select(*REQUEST_KEY, "hi")
 
     cand = late.join(hi, REQUEST_KEY).withColumn(

@@ -30,9 +30,19 @@ def test_blocked_equals_window(spark, rows, how, include_current, descending):
     plain = rows.withColumn("r", agg("v").over(Window.partitionBy("k").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)))
     if how == "sum":
         plain = plain.withColumn("r", F.coalesce("r", F.lit(0)))
-    blocked = blocked_running(with_order_blocks(rows, order, 5), ["k"], order, F.col("v"), how, "r", include_current)
+    blocked = blocked_running(with_order_blocks(rows, order, 5), ["k"], order, F.col("v"), how, "r", include_current, 5)
     key = ["k", "run", "seq"]
     exp = {tuple(r[:3]): r.r for r in plain.select(*key, "r").collect()}
     got = {tuple(r[:3]): r.r for r in blocked.select(*key, "r").collect()}
     assert got == exp
     assert blocked.select("block").distinct().count() == 5
+
+
+def test_single_block_uses_the_plain_window(spark, rows):
+    order = [F.col("run"), F.col("seq")]
+    one = blocked_running(with_order_blocks(rows, order, 1), ["k"], order, F.col("v"), "max", "r", False, 1)
+    many = blocked_running(with_order_blocks(rows, order, 4), ["k"], order, F.col("v"), "max", "r", False, 4)
+    key = ["k", "run", "seq"]
+    assert {tuple(r[:3]): r.r for r in one.select(*key, "r").collect()} == {
+        tuple(r[:3]): r.r for r in many.select(*key, "r").collect()
+    }
