@@ -244,6 +244,28 @@ def scd2_replay(fund_versions: DataFrame, snapshots: DataFrame) -> DataFrame:
     return scd2_apply(fund_versions, snapshots)
 
 
+def insert_missing(existing: DataFrame, seed: DataFrame, natural_key: list[str], surrogate_key: str | None = None) -> DataFrame:
+    """Insert seed rows whose natural key is absent; existing rows stay untouched.
+
+    With ``surrogate_key``, inserted rows are numbered from the greatest
+    existing key plus one, in natural-key order, so reruns assign the same
+    keys and a second run inserts nothing.  Columns missing from ``seed``
+    (other than the surrogate key) are filled with NULL.
+    """
+    cols = existing.columns
+    new = seed.join(existing.select(*natural_key).distinct(), natural_key, "left_anti")
+    if surrogate_key is not None:
+        max_key = existing.agg(F.coalesce(F.max(surrogate_key), F.lit(0)).alias("_max_key"))
+        # New seed rows are few (a seed list or newly listed funds): one ordered window is cheap.
+        new = (
+            new.withColumn("_n", F.row_number().over(Window.orderBy(*natural_key)))
+            .crossJoin(F.broadcast(max_key))
+            .withColumn(surrogate_key, (F.col("_max_key") + F.col("_n")).cast(existing.schema[surrogate_key].dataType))
+        )
+    filled = [F.col(c) if c in new.columns else F.lit(None).cast(existing.schema[c].dataType).alias(c) for c in cols]
+    return existing.unionByName(new.select(*filled))
+
+
 def fund_seed_insert(fund_versions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add funds that have no dimension row, from their earliest snapshot.
 
@@ -254,21 +276,13 @@ def fund_seed_insert(fund_versions: DataFrame, snapshots: DataFrame) -> DataFram
     seeds = snapshots.groupBy("symbol").agg(
         F.min_by(F.struct("snapshot_date", *TRACKED_ATTRIBUTES), F.struct("snapshot_date", attrs)).alias("s")
     )
-    seeds = seeds.join(fund_versions.select("symbol").distinct(), "symbol", "left_anti")
-    max_key = fund_versions.agg(F.coalesce(F.max("etf_key"), F.lit(0)).alias("max_key"))
-    added = (
-        seeds.withColumn("n", F.row_number().over(Window.orderBy("symbol")))
-        .crossJoin(F.broadcast(max_key))
-        .select(
-            (F.col("max_key") + F.col("n")).cast("bigint").alias("etf_key"),
-            "symbol",
-            *[F.col(f"s.{a}").alias(a) for a in TRACKED_ATTRIBUTES],
-            F.col("s.snapshot_date").alias("valid_from"),
-            F.lit(None).cast("date").alias("valid_to"),
-            F.lit(True).alias("is_current"),
-        )
+    seeds = seeds.select(
+        "symbol",
+        *[F.col(f"s.{a}").alias(a) for a in TRACKED_ATTRIBUTES],
+        F.col("s.snapshot_date").alias("valid_from"),
+        F.lit(True).alias("is_current"),
     )
-    return fund_versions.select(*DIMENSION_COLUMNS).unionByName(added)
+    return insert_missing(fund_versions.select(*DIMENSION_COLUMNS), seeds, ["symbol"], "etf_key")
 
 
 def holds(date_col: Column, valid_from: Column, valid_to: Column) -> Column:

@@ -31,3 +31,15 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def register_views(spark: SparkSession, root: str, names: tuple[str, ...] | None = None) -> list[str]:
+    """Register stored tables of ``root`` as temporary views for ``spark.sql`` users.
+
+    Views are lazy: a dashboard query over them is planned by Catalyst like
+    any DataFrame query, with filters and column pruning pushed into the scans.
+    """
+    names = names or tuple(SCHEMAS)
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return list(names)
