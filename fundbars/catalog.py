@@ -17,7 +17,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundbars.operators import audit, dimensions, ingest, models, quality, reports, serving
 from fundbars.plans import storage

@@ -117,13 +117,12 @@ def summaries_of(landed: DataFrame) -> DataFrame:
     latest record date; ``bad_max``: latest date of a record with an
     unreadable value.  All aggregates ignore copies of a file, and a
     request's records sit in one partition, so partial aggregation leaves
-    one row per request before any shuffle.
+    one row per request before any shuffle.  Symbol, status and landing
+    time are the same for every copy of a request, so they are grouping
+    columns; the aggregates then fit a hash aggregation.
     """
     rec = F.col("date_text").isNotNull()
-    return landed.groupBy(*REQUEST_KEY).agg(
-        F.first("symbol").alias("symbol"),
-        F.first("landed_at").alias("landed_at"),
-        F.first("status").alias("status"),
+    return landed.groupBy(*REQUEST_KEY, "symbol", "status", "landed_at").agg(
         F.coalesce(F.bool_or(rec & F.col("price_date").isNull()), F.lit(False)).alias("null_date"),
         F.max("price_date").alias("max_date"),
         F.max(F.when(rec & F.col("bad"), F.col("price_date"))).alias("bad_max"),

@@ -14,8 +14,6 @@ row per session in the lookback and is broadcast after a size check.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -310,14 +308,3 @@ def olap_cube(fact: DataFrame, fund_versions: DataFrame) -> DataFrame:
 def olap_cube_pit(fact_pit: DataFrame, fund_versions: DataFrame) -> DataFrame:
     """The 16-level cube over the point-in-time fact (attributes valid at the time)."""
     return _cube(described_fact(fact_pit, fund_versions, current_only=False))
-
-
-def month_ends(start: dt.date, end: dt.date) -> list[dt.date]:
-    """Month ends from ``start``'s month to ``end``'s month (helper for tests)."""
-    out = []
-    y, m = start.year, start.month
-    while (y, m) <= (end.year, end.month):
-        ny, nm = (y + 1, 1) if m == 12 else (y, m + 1)
-        out.append(dt.date(ny, nm, 1) - dt.timedelta(days=1))
-        y, m = ny, nm
-    return out
