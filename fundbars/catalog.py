@@ -56,9 +56,8 @@ def payload_explode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bad_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    out = scratch(spark, "quarantine")
-    ingest.bad_record_quarantine(_t(spark, root).quote_payloads).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    bad = ingest.bad_record_quarantine(_t(spark, root).quote_payloads)
+    return storage.materialize(bad, scratch(spark, "quarantine"))
 
 
 def run_cutoff(spark: SparkSession, root: str) -> DataFrame:
@@ -68,9 +67,8 @@ def run_cutoff(spark: SparkSession, root: str) -> DataFrame:
 
 def run_status_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    out = scratch(spark, "run_status")
-    ingest.run_status_report(t.quote_payloads, t.load_cursors).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    report = ingest.run_status_report(t.quote_payloads, t.load_cursors)
+    return storage.materialize(report, scratch(spark, "run_status"))
 
 
 def cursor_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -180,9 +178,8 @@ def scd2_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_merge(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    out = scratch(spark, "fund_versions")
-    dimensions.scd2_merge(t.fund_versions, t.fund_snapshots).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    merged = dimensions.scd2_merge(t.fund_versions, t.fund_snapshots)
+    return storage.materialize(merged, scratch(spark, "fund_versions"))
 
 
 def scd2_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -226,10 +223,8 @@ def _fact(spark: SparkSession, root: str, now: dt.datetime, pit: bool = False, w
 
 
 def fact_build(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
-    out = scratch(spark, "fact_prices")
-    fact = _fact(spark, root, now, with_month=True)
-    fact.repartition("month").write.mode("overwrite").partitionBy("month").parquet(out)
-    return spark.read.parquet(out).select(*models.FACT_COLUMNS)
+    fact = _fact(spark, root, now, with_month=True).repartition("month")
+    return storage.materialize(fact, scratch(spark, "fact_prices"), partition_by="month").select(*models.FACT_COLUMNS)
 
 
 def fact_build_pit(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:

@@ -21,6 +21,7 @@ from fundbars.operators.dimensions import market_pick
 from fundbars.operators.models import FACT_COLUMNS, fact_build, staging_measures
 from fundbars.operators.quality import dq_column_tests
 from fundbars.operators.reports import benchmark_correlation, daily_performance, olap_cube, volatility_ranking
+from fundbars.plans import storage
 
 MART_NAMES = ("fact_prices", "daily_performance", "volatility_ranking", "benchmark_correlation", "olap_cube")
 RESULT_COLUMNS = ["name", "kind", "rows", "passed"]
@@ -98,18 +99,18 @@ def warehouse_refresh(
         "benchmark_correlation": benchmark_correlation(written, fund_versions, as_of, benchmark=benchmark),
         "olap_cube": olap_cube(written, fund_versions),
     }
+    published = {"fact_prices": written}
     for name, df in marts.items():
-        df.write.mode("overwrite").parquet(mart_path(root, name))
+        published[name] = storage.materialize(df, mart_path(root, name))
 
     counts = [
-        spark.read.parquet(mart_path(root, n)).agg(F.count("*").alias("rows")).select(
+        published[n].agg(F.count("*").alias("rows")).select(
             F.lit(n).alias("name"), F.lit("table").alias("kind"), "rows", F.lit(None).cast("boolean").alias("passed")
         )
         for n in MART_NAMES
     ]
     tests = dq_column_tests(stg, written, fund_versions.select("symbol"))
-    tests.write.mode("overwrite").parquet(mart_path(root, "column_tests"))
-    tests = spark.read.parquet(mart_path(root, "column_tests")).select(
+    tests = storage.materialize(tests, mart_path(root, "column_tests")).select(
         F.concat_ws(".", "model", "column_name", "test").alias("name"),
         F.lit("test").alias("kind"),
         F.col("failures").alias("rows"),

@@ -102,6 +102,20 @@ class Layout:
         return self.path("_commits", f"{load:06d}")
 
 
+def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing it) and return the written table.
+
+    The table is read back with the written schema, so an empty result
+    reads back as an empty table instead of failing schema inference, and
+    later stages start from stored files instead of recomputing lineage.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def committed_loads(spark: SparkSession, layout: Layout) -> list[int]:
     return sorted(int(n) for n in list_names(spark, layout.path("_commits")) if n.isdigit())
 

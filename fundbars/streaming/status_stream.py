@@ -20,6 +20,7 @@ from fundbars.plans import storage
 from fundbars.streaming.bar_stream import landed_payload_stream
 
 KEY = ["landed_date", "status"]
+COUNTS_SCHEMA = "landed_date date, status string, payloads bigint"
 
 
 def status_updates(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
@@ -50,8 +51,8 @@ def latest_counts(spark: SparkSession, root: str) -> DataFrame:
     versions = sorted(n for n in storage.list_names(spark, root) if n.startswith("v="))
     done = [v for v in versions if storage.exists(spark, f"{root.rstrip('/')}/{v}/_SUCCESS")]
     if not done:
-        return spark.createDataFrame([], "landed_date date, status string, payloads bigint")
-    return spark.read.parquet(f"{root.rstrip('/')}/{done[-1]}")
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{root.rstrip('/')}/{done[-1]}")
 
 
 def start_status_stream(
@@ -73,7 +74,7 @@ def start_status_stream(
             if n.startswith("v=") and int(n[2:]) < batch_id and storage.exists(s, f"{_version_path(root, int(n[2:]))}/_SUCCESS")
         ]
         if prev:
-            old = s.read.parquet(_version_path(root, max(prev)))
+            old = s.read.schema(COUNTS_SCHEMA).parquet(_version_path(root, max(prev)))
             merged = old.join(updates.select(*KEY), KEY, "left_anti").unionByName(updates)
         else:
             merged = updates
