@@ -39,8 +39,13 @@ def spread_requests(payloads: DataFrame) -> DataFrame:
     that already yields enough splits is left alone.
     """
     spark = payloads.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = spark.sparkContext.defaultParallelism
+        splits = payloads.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan's own splits.
+        return payloads
+    if splits >= parallelism:
         return payloads
     return payloads.repartition(parallelism)
 

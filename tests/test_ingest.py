@@ -1,4 +1,7 @@
-"""Landed-response handling on small made-up payloads."""
+"""Landed-response handling on small payloads.
+
+Every response body, ticker and error text in this module is made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal as D
