@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from fundbars.functions.clock import TimestampLike
 from fundbars.operators.dimensions import month_of
 from fundbars.operators.ingest import bar_upsert
+from fundbars.session import checkpoint_dir
 from fundbars.sources.schemas import LOAD_CURSORS, PRICE_BARS
 
 BAR_COLUMNS = [f.name for f in PRICE_BARS.fields]
@@ -58,18 +59,6 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir() or conf
-    raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared checkpoint folder")
-
-
 @dataclass(frozen=True)
 class Layout:
     """Paths of one warehouse root."""
