@@ -223,7 +223,7 @@ def _fact(spark: SparkSession, root: str, now: dt.datetime, pit: bool = False, w
 
 
 def fact_build(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
-    fact = _fact(spark, root, now, with_month=True).repartition("month")
+    fact = storage.by_month(_fact(spark, root, now, with_month=True), "etf_key", "date_key")
     return storage.materialize(fact, scratch(spark, "fact_prices"), partition_by="month").select(*models.FACT_COLUMNS)
 
 

@@ -86,8 +86,7 @@ def warehouse_refresh(
     stg = staging_measures(bars)
     fact = fact_build(stg, fund_versions, market_pick(markets, market_like), now, with_month=True)
     (
-        fact.select(*FACT_COLUMNS, "month")
-        .repartition("month")
+        storage.by_month(fact.select(*FACT_COLUMNS, "month"), "etf_key", "date_key")
         .write.mode("overwrite")
         .partitionBy("month")
         .parquet(mart_path(root, "fact_prices"))

@@ -91,6 +91,19 @@ class Layout:
         return self.path("_commits", f"{load:06d}")
 
 
+def by_month(df: DataFrame, *within: str) -> DataFrame:
+    """Lay rows out for a write partitioned by ``month``.
+
+    Range partitioning on ``(month, *within)`` keeps tasks balanced however
+    the rows spread over months (a month holding most rows is split across
+    tasks), and sorting within tasks gives each file a narrow key range, so
+    Parquet statistics prune well.
+    """
+    return df.repartitionByRange(F.col("month"), *[F.col(c) for c in within]).sortWithinPartitions(
+        "month", *within
+    )
+
+
 def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return the written table.
 
@@ -126,10 +139,7 @@ def read_cursors(spark: SparkSession, layout: Layout, load: int) -> DataFrame:
 def initialize(spark: SparkSession, layout: Layout, bars: DataFrame, cursors: DataFrame) -> None:
     """Create the warehouse from stored bars and cursors (load 0)."""
     (
-        bars.select(*BAR_COLUMNS)
-        .withColumn("month", month_of(F.col("price_date")))
-        .repartition("month")
-        .sortWithinPartitions("symbol", "price_date")
+        by_month(bars.select(*BAR_COLUMNS).withColumn("month", month_of(F.col("price_date"))), "symbol", "price_date")
         .write.mode("overwrite")
         .partitionBy("month")
         .parquet(layout.bars)
@@ -156,16 +166,10 @@ def upsert_touched_months(
     floor = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("max_id"))
     merged = bar_upsert(touched, batch, now, id_floor=floor).withColumn("month", month_of(F.col("price_date")))
     stage = layout.staging(load, "bars")
-    (
-        merged.repartition("month")
-        .sortWithinPartitions("symbol", "price_date")
-        .write.mode("overwrite")
-        .partitionBy("month")
-        .parquet(stage)
-    )
+    by_month(merged, "symbol", "price_date").write.mode("overwrite").partitionBy("month").parquet(stage)
     staged = spark.read.schema(STORED_BARS).parquet(stage)
     (
-        staged.repartition("month")
+        by_month(staged, "symbol", "price_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
