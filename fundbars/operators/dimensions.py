@@ -244,21 +244,29 @@ def scd2_replay(fund_versions: DataFrame, snapshots: DataFrame) -> DataFrame:
     return scd2_apply(fund_versions, snapshots)
 
 
-def insert_missing(existing: DataFrame, seed: DataFrame, natural_key: list[str], surrogate_key: str | None = None) -> DataFrame:
+def insert_missing(
+    existing: DataFrame,
+    seed: DataFrame,
+    natural_key: list[str],
+    surrogate_key: str | None = None,
+    order_by: list[str] | None = None,
+) -> DataFrame:
     """Insert seed rows whose natural key is absent; existing rows stay untouched.
 
     With ``surrogate_key``, inserted rows are numbered from the greatest
-    existing key plus one, in natural-key order, so reruns assign the same
-    keys and a second run inserts nothing.  Columns missing from ``seed``
-    (other than the surrogate key) are filled with NULL.
+    existing key plus one, in ``order_by`` order (a seed list's position
+    column keeps its listed order; the natural key by default), so reruns
+    assign the same keys and a second run inserts nothing.  Columns missing
+    from ``seed`` (other than the surrogate key) are filled with NULL.
     """
     cols = existing.columns
     new = seed.join(existing.select(*natural_key).distinct(), natural_key, "left_anti")
     if surrogate_key is not None:
         max_key = existing.agg(F.coalesce(F.max(surrogate_key), F.lit(0)).alias("_max_key"))
+        order = [*(order_by or []), *natural_key]
         # New seed rows are few (a seed list or newly listed funds): one ordered window is cheap.
         new = (
-            new.withColumn("_n", F.row_number().over(Window.orderBy(*natural_key)))
+            new.withColumn("_n", F.row_number().over(Window.orderBy(*order)))
             .crossJoin(F.broadcast(max_key))
             .withColumn(surrogate_key, (F.col("_max_key") + F.col("_n")).cast(existing.schema[surrogate_key].dataType))
         )

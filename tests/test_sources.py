@@ -48,3 +48,14 @@ def test_insert_missing_seeds_markets_once(spark):
     assert got == {"NYSE": 4, "NASDAQ": 5}
     twice = dimensions.insert_missing(once, seed, ["market_code"], "market_key")
     assert twice.count() == 2
+
+
+def test_insert_missing_keeps_listed_order(spark):
+    existing = markets_df(spark, [])
+    seed = spark.createDataFrame(
+        [(i, *r[1:]) for i, r in enumerate(markets_df(spark).orderBy("market_key").collect())],
+        "position int, market_code string, market_name string, country string, timezone string, "
+        "market_open string, market_close string, currency string",
+    )
+    out = dimensions.insert_missing(existing, seed, ["market_code"], "market_key", order_by=["position"])
+    assert {r.market_code: r.market_key for r in out.collect()} == {"NYSE": 1, "NASDAQ": 2}
