@@ -33,6 +33,8 @@ HTTP_ERROR, INVALID, RATE_LIMITED, API_ERROR, OK = (
 )
 
 _SERIES_SCHEMA = f"struct<`{SERIES_KEY}`: map<string, map<string, string>>>"
+_SERIES_TEXT_SCHEMA = f"struct<`{SERIES_KEY}`: map<string, string>>"
+_RECORD_SCHEMA = "map<string, string>"
 
 
 def response_status(http_status: Column, body: Column) -> Column:
@@ -54,8 +56,36 @@ def response_status(http_status: Column, body: Column) -> Column:
 
 
 def series_map(body: Column) -> Column:
-    """The daily series as ``map<date text, map<field, text>>`` (NULL if absent)."""
-    return F.from_json(body, _SERIES_SCHEMA)[SERIES_KEY]
+    """The daily series as ``map<date text, map<field, text>>`` (NULL if absent).
+
+    The direct parse fails as a whole when one entry is not an object; only
+    then is the series re-read entry by entry, so such an entry becomes a
+    record without fields while the others survive.  A date key written
+    twice appears twice here; :func:`last_value_per_key` resolves it.
+    """
+    direct = F.from_json(body, _SERIES_SCHEMA)[SERIES_KEY]
+    per_entry = F.transform_values(
+        F.from_json(body, _SERIES_TEXT_SCHEMA)[SERIES_KEY], lambda _k, v: F.from_json(v, _RECORD_SCHEMA)
+    )
+    return F.coalesce(direct, per_entry)
+
+
+def last_value_per_key(m: Column) -> Column:
+    """The map with a key written twice keeping its last value, as JSON readers do.
+
+    Repeated keys are detected in one pass; only then are the (key,
+    position) pairs sorted and the last position per key kept.
+    """
+    entries = F.map_entries(m)
+    positions = F.array_sort(F.transform(entries, lambda e, i: F.struct(e["key"].alias("k"), i.alias("i"))))
+    last = F.filter(
+        positions,
+        lambda e, i: (i == F.size(positions) - 1) | (F.element_at(positions, i + 2)["k"] != e["k"]),
+    )
+    deduped = F.map_from_entries(
+        F.transform(last, lambda e: F.struct(e["k"], F.element_at(entries, e["i"] + 1)["value"]))
+    )
+    return F.when(F.size(F.array_distinct(F.map_keys(m))) < F.size(m), deduped).otherwise(m)
 
 
 def parse_date(text: Column) -> Column:

@@ -51,16 +51,19 @@ def spread_requests(payloads: DataFrame) -> DataFrame:
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
-    """Landed rows (copies kept) with ``status`` and the parsed ``series`` of good ones."""
-    status = P.response_status(F.col("http_status"), F.col("body"))
-    return spread_requests(payloads).select(
-        "run_id",
-        "request_seq",
-        "symbol",
-        "landed_at",
-        status.alias("status"),
-        F.when(status == P.OK, P.series_map(F.col("body"))).alias("series"),
+    """Landed rows (copies kept) with ``status`` and the parsed ``series`` of good ones.
+
+    Status, raw series and the final series are separate projections, so
+    each costly parse runs once and is then referenced as a column.
+    """
+    keep = ["run_id", "request_seq", "symbol", "landed_at"]
+    labelled = spread_requests(payloads).select(
+        *keep, "body", P.response_status(F.col("http_status"), F.col("body")).alias("status")
+    )
+    parsed = labelled.select(
+        *keep, "status", F.when(F.col("status") == P.OK, P.series_map(F.col("body"))).alias("series_raw")
     )
+    return parsed.select(*keep, "status", P.last_value_per_key(F.col("series_raw")).alias("series"))
 
 
 def payload_classify(payloads: DataFrame) -> DataFrame:

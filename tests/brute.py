@@ -50,7 +50,17 @@ def parse_date(text):
         return None
 
 
+def _text(v):
+    """A field as the text a JSON reader sees: strings as is, numbers as written."""
+    if isinstance(v, bool) or v is None:
+        return None if v is None else json.dumps(v)
+    if isinstance(v, (int, float)):
+        return json.dumps(v)
+    return v if isinstance(v, str) else json.dumps(v)
+
+
 def parse_price(v):
+    v = _text(v)
     if not isinstance(v, str) or not v.strip():
         return None
     try:
@@ -64,6 +74,7 @@ def parse_price(v):
 
 
 def parse_volume(v):
+    v = _text(v)
     if not isinstance(v, str) or not _INT.match(v):
         return None
     return int(v)

@@ -214,3 +214,30 @@ def test_second_load_changes_nothing_and_split_equals_whole(spark, scratch_dir):
     assert sorted(tuple(r) for r in split.bars.drop("id", "fetched_at").collect()) == first
     ids = [r.id for r in whole.bars.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_odd_series_shapes_match_a_json_reader(spark):
+    bodies = [
+        '{"Time Series (Daily)": {"2024-04-02": {"1. open": "1", "2. high": "2", "3. low": "1", "4. close": "1.5",'
+        ' "5. volume": "10"}, "2024-04-03": "oops"}}',
+        '{"Time Series (Daily)": {"2024-04-02": {"1. open": "1"}, "2024-04-01": {"1. open": "7"},'
+        ' "2024-04-02": {"1. open": "2", "2. high": "3", "3. low": "1", "4. close": "2", "5. volume": "5"}}}',
+        '{"Time Series (Daily)": {"2024-04-02": {"1. open": 5, "2. high": 6.25, "3. low": {"x": 1},'
+        ' "4. close": "5", "5. volume": 1400}}}',
+        '{"Time Series (Daily)": [1, 2]}',
+    ]
+    rows = [row(1, i + 1, "AAAA", b) for i, b in enumerate(bodies)]
+    p = payloads_df(spark, rows)
+    got = sorted(
+        (r.request_seq, r.date_text, r.price_date, r.open, r.high, r.low, r.close, r.volume)
+        for r in ingest.payload_explode(p).collect()
+    )
+    exp = []
+    for r in as_dicts(rows):
+        status, recs = brute.summarize(r)
+        exp += [(r["request_seq"], t, d, *vals) for t, d, *vals, _p in recs]
+    assert got == sorted(exp)
+    reasons = {(r.request_seq, r.date_text): r.reason for r in ingest.bad_record_quarantine(p).collect()}
+    assert reasons[(1, "2024-04-03")] == "missing_field"
+    assert reasons[(3, "2024-04-02")] == "bad_number"
+    assert (2, "2024-04-02") not in reasons
