@@ -99,3 +99,32 @@ def test_cube_levels_sum_to_grand_total(spark):
     _, funds, _, fact = _star(spark)
     rows = quality.cube_consistency(reports.olap_cube(fact, funds)).collect()
     assert len(rows) == 16 and all(r.matches_total for r in rows)
+
+
+def test_constraints_on_stored_tables_match_direct_counts(spark, data_dir):
+    import os
+
+    import duckdb
+
+    from fundbars import catalog
+
+    root = os.path.join(data_dir, "sf0.01")
+    con = duckdb.connect()
+    for t in ("price_bars", "load_cursors", "fund_versions", "markets"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+
+    def one(sql):
+        return con.execute(sql).fetchone()[0]
+
+    got = {(r.table_name, r.rule, r.column_name): r.violations for r in catalog.dq_constraints(spark, root).collect()}
+    assert got[("price_bars", "unique", "symbol,price_date")] == one(
+        "SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) n FROM price_bars GROUP BY symbol, price_date)")
+    assert got[("price_bars", "primary_key", "id")] == one("SELECT count(*) - count(DISTINCT id) FROM price_bars")
+    assert got[("price_bars", "max_length_10", "symbol")] == one("SELECT count(*) FROM price_bars WHERE length(symbol) > 10")
+    assert got[("fund_versions", "max_length_100", "etf_name")] == one(
+        "SELECT count(*) FROM fund_versions WHERE length(etf_name) > 100")
+    assert got[("fund_versions", "not_null", "category")] == one("SELECT count(*) FROM fund_versions WHERE category IS NULL")
+    assert got[("markets", "unique", "market_code")] == one("SELECT count(*) - count(DISTINCT market_code) FROM markets")
+    fact_rows = catalog.fact_build(spark, root).count()
+    assert got[("fact_prices", "not_null", "close")] == 0 and fact_rows > 0
+    assert got[("fact_prices", "foreign_key", "market_key")] == 0
