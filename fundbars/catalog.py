@@ -394,6 +394,11 @@ def cursor_consistency(spark: SparkSession, root: str) -> DataFrame:
     return quality.cursor_consistency(t.load_cursors, t.price_bars)
 
 
+def bar_sanity(spark: SparkSession, root: str) -> DataFrame:
+    """Per fund, stored bars with zero opens or volumes and inconsistent highs and lows."""
+    return quality.bar_sanity(_t(spark, root).price_bars)
+
+
 def cube_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Whether every cube level adds up to the grand total."""
     return quality.cube_consistency(olap_cube(spark, root))

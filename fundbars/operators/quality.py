@@ -243,6 +243,25 @@ def cursor_consistency(cursors: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def bar_sanity(bars: DataFrame) -> DataFrame:
+    """Per fund, stored bars whose prices or volume cannot be right as stored.
+
+    Counts zero opens (no daily return can be computed), zero volumes, highs
+    below the open or close, lows above the open or close, and highs below
+    lows.  Corrections that a cursor kept from loading often show up here.
+    One aggregation pass with partial aggregation per fund.
+    """
+    o, h, lo, c = (F.col(x) for x in ("open", "high", "low", "close"))
+    return bars.groupBy("symbol").agg(
+        F.count("*").alias("bars"),
+        F.count_if(o == 0).alias("zero_open"),
+        F.count_if(F.col("volume") == 0).alias("zero_volume"),
+        F.count_if(h < F.greatest(o, c)).alias("high_below_body"),
+        F.count_if(lo > F.least(o, c)).alias("low_above_body"),
+        F.count_if(h < lo).alias("high_below_low"),
+    )
+
+
 def cube_consistency(cube: DataFrame) -> DataFrame:
     """Per grouping level: cells, summed trading days and volume, and whether both match the grand total."""
     levels = cube.groupBy(*CUBE_FLAGS).agg(
