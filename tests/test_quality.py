@@ -128,3 +128,15 @@ def test_constraints_on_stored_tables_match_direct_counts(spark, data_dir):
     fact_rows = catalog.fact_build(spark, root).count()
     assert got[("fact_prices", "not_null", "close")] == 0 and fact_rows > 0
     assert got[("fact_prices", "foreign_key", "market_key")] == 0
+
+
+def test_bar_sanity_counts_each_anomaly(spark):
+    rows = [
+        ("AAAA", "2024-04-01", "0", "2", "0", "1", 10),  # zero open
+        ("AAAA", "2024-04-02", "1", "1.5", "1", "2", 0),  # high below close, zero volume
+        ("AAAA", "2024-04-03", "2", "3", "2.5", "2.2", 5),  # low above open and close
+        ("AAAA", "2024-04-04", "2", "1", "3", "2", 5),  # high below low (and below body, low above body)
+        ("BBBB", "2024-04-01", "1", "2", "0.5", "1.5", 5),
+    ]
+    got = {r.symbol: tuple(r)[1:] for r in quality.bar_sanity(bars_df(spark, rows)).collect()}
+    assert got == {"AAAA": (4, 1, 1, 2, 2, 1), "BBBB": (1, 0, 0, 0, 0, 0)}
