@@ -167,10 +167,10 @@ def upsert_touched_months(
     merged = bar_upsert(touched, batch, now, id_floor=floor).withColumn("month", month_of(F.col("price_date")))
     stage = layout.staging(load, "bars")
     by_month(merged, "symbol", "price_date").write.mode("overwrite").partitionBy("month").parquet(stage)
+    # Staged files are already one month each and sorted, so the swap copies them as they are.
     staged = spark.read.schema(STORED_BARS).parquet(stage)
     (
-        by_month(staged, "symbol", "price_date")
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(layout.bars)
