@@ -1,0 +1,52 @@
+"""Connected components of a graph whose links are a DataFrame.
+
+Nodes are hung below smaller neighbours in turns (the large-star and small-star
+steps of Kiveris et al., 2014) until every component is a star around its
+smallest node.  A turn aggregates and joins by node, so a node with very many
+links is pre-aggregated, and the number of turns grows with the logarithm of a
+component's size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fundbars.session import checkpoint_dir
+
+
+def _hang(links: DataFrame, all_neighbours: bool) -> DataFrame:
+    """Link neighbours of each node to the smallest one around it (the node included).
+
+    With ``all_neighbours`` these are the larger neighbours, else the smaller
+    ones and the node itself.
+    """
+    if all_neighbours:
+        around = links.union(links.select("b", "a"))
+        least = around.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        hung = around.where("b > a").join(least, "a").select(F.col("least").alias("a"), "b")
+    else:
+        # Here ``a`` is the smaller end, so b's smaller neighbours are the a's.
+        least = links.groupBy("b").agg(F.min("a").alias("least"))
+        hung = links.join(least, "b").select(F.col("least").alias("a"), F.col("a").alias("b")).union(least.select("least", "b"))
+    return hung.where("a < b").distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node with a link.
+
+    ``links`` has two columns of one orderable type.  Links of a node with
+    itself or null count for nothing; direction and repetition don't matter.
+    """
+    checkpoint_dir(links.sparkSession)
+    a, b = links.columns
+    links = links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where(f"`{a}` is not null and `{b}` is not null").where("a < b").distinct().checkpoint()
+    before = None
+    while True:
+        links = _hang(_hang(links, all_neighbours=True), all_neighbours=False).checkpoint()
+        state = links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("bigint"))).first()
+        if state == before:
+            break
+        before = state
+    stars = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    return stars.union(links.select("a", "a").distinct())
