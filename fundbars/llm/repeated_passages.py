@@ -101,12 +101,17 @@ class _Chunk:
         return pa.RecordBatch.from_pylist(rows, _SENT)
 
 
+def _contained(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted array."""
+    return np.searchsorted(among, values, side="right") > np.searchsorted(among, values, side="left")
+
+
 def _answer(table: pa.Table) -> pa.Table:
     """For one bucket: the items whose hash another chunk has too."""
     rows = [(row, _expand(row["values"])) for row in table.select(["values", "asking", "items"]).to_pylist() if row["values"] is not None]
     values = np.sort(np.concatenate([v for _, v in rows])) if rows else np.empty(0, np.int64)
     shared = values[1:][values[1:] == values[:-1]]
-    found = iter([_squeeze(_expand(row["items"])[np.isin(v[_expand(row["asking"])], shared)]) for row, v in rows])
+    found = iter([_squeeze(_expand(row["items"])[_contained(v[_expand(row["asking"])], shared)]) for row, v in rows])
     items = pa.array([None if x is None else next(found) for x in table.column("values").to_pylist()], pa.binary())
     return table.select(["chunk", "keys", "counts", "places", "known"]).append_column("items", items)
 
