@@ -9,15 +9,15 @@ are linked if their sets' Jaccard similarity reaches ``percent`` per cent.
    bin keeps its smallest value; in as many later rounds all shingles go to one
    bin after another.  So every bin is filled, and after about n shingles' worth
    of work the agreement of two sketches is concentrated around the similarity.
-3. Sketches are cut into bands; classes that share a band are candidates.  In
-   each bucket they are first compared with one of them.  What is still in
-   different components after that is compared pair by pair, so a bucket of
-   thousands of near copies costs thousands of comparisons, not millions, and no
-   bucket is cut off.
-4. A candidate pair is linked only if the complete sets confirm it.
+3. Sketches are cut into bands.  Classes that share a band, directly or over others,
+   are a family.
+4. The complete sets of a family are compared in blocks: a task multiplies the
+   incidence matrices of two blocks, which counts the shingles that each pair
+   shares.  It reports one link for each class, to the smallest one reached, and
+   never pairs, and no family is cut off.
 
 A pair at the threshold shares no band with a probability below one in a
-million (25 bands of 5 bins at 0.85).
+million at 0.85, and one in ten thousand at 0.8 (40 bands of 7 bins).
 
 Defined results: a null text, or one without words, has an empty set and links
 with nothing; a text with fewer words than a shingle has its whole sequence as
@@ -35,14 +35,18 @@ from pyspark.sql import functions as F
 
 from fundbars.llm.arrays import Words, distinct, mix, text_chunks
 from fundbars.llm.components import connected_components
+from fundbars.llm.vector_duplicates import smallest_reachable
 from fundbars.session import checkpoint_dir
 
-BANDS = 25
-BAND_BINS = 5
+BANDS = 40
+BAND_BINS = 7
 BINS = BANDS * BAND_BINS
 
-#: Classes of one bucket and component that are held in one row.
-_BLOCK = 256
+#: Classes, and shingles in them, of a block whose sets are compared at once.
+BLOCK_CLASSES = 512
+BLOCK_SHINGLES = 500_000
+#: Shingles that two blocks share, counted at once.
+_COLUMNS = 4096
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -116,37 +120,64 @@ def _sketched(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _complete_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """node and shingles of rows (node, set_id, text); rows whose text has another set go."""
+    """family, part, node and shingles of rows that come with their class's set_id and text.
+
+    Rows whose text has another set go: their document's id is there more than once.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_chunks(batch.column(2)):
-                nodes, names = (batch.column(i).slice(row, len(offsets) - 1).to_pylist() for i in (0, 1))
+            for row, data, offsets in text_chunks(batch.column(4)):
                 sets = shingle_sets(data, offsets, shingle_words)
-                kept = [(node, s.view(np.int64)) for node, name, s in zip(nodes, names, sets, strict=True) if _set_id(s) == name]
-                yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in kept], pa.int64()), pa.array([x[1] for x in kept], pa.list_(pa.int64()))], ["node", "shingles"])
-
-    return documents.mapInArrow(collect, "node bigint, shingles array<bigint>")
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose complete sets are similar enough."""
-    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    sized = pairs.join(second, "b").join(first, "a").select("a", "b", both.alias("both"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
-    return sized.where(F.lit(100) * F.col("both") >= percent * (F.col("sizes") - F.col("both"))).select("a", "b")
-
+                names = batch.column(3).slice(row, len(sets)).to_pylist()
+                kept = [i for i, (name, s) in enumerate(zip(names, sets, strict=True)) if _set_id(s) == name]
+                about = [batch.column(i).take(pa.array([row + i for i in kept], pa.int64())) for i in (0, 1, 2)]
+                yield pa.RecordBatch.from_arrays([*about, pa.array([sets[i].view(np.int64) for i in kept], pa.list_(pa.int64()))], ["family", "part", "node", "shingles"])
+
+    return documents.select("family", "part", "node", "set_id", "text").mapInArrow(collect, "family bigint, part bigint, node bigint, shingles array<bigint>")
+
+
+def shared_shingles(one: pa.ListArray, other: pa.ListArray) -> np.ndarray:
+    """How many shingles each set of ``one`` shares with each of ``other``."""
+    columns, rows = [], []
+    for sets in (one, other):
+        columns.append(sets.flatten().to_numpy())
+        rows.append(np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy())))
+    names, places = np.unique(np.concatenate(columns), return_inverse=True)
+    places = [places[: len(columns[0])], places[len(columns[0]) :]]
+    there = [np.bincount(p, minlength=len(names)) > 0 for p in places]
+    common = np.cumsum(there[0] & there[1]) - 1
+    held = []
+    for place, row, across in zip(places, rows, reversed(there), strict=True):
+        place, row = common[place[across[place]]], row[across[place]]
+        order = np.argsort(place, kind="stable")
+        held.append((place[order], row[order]))
+    shared = np.zeros((len(one), len(other)), np.float32)
+    for low in range(0, int(common[-1]) + 1 if len(common) else 0, _COLUMNS):
+        strips = []
+        for (place, row), n in zip(held, shared.shape, strict=True):
+            a, b = np.searchsorted(place, [low, low + _COLUMNS])
+            strips.append(np.zeros((n, min(_COLUMNS, int(common[-1]) + 1 - low)), np.float32))
+            strips[-1][row[a:b], place[a:b] - low] = 1
+        shared += strips[0] @ strips[1].T
+    return shared
+
+
+def _compared(tiles: DataFrame, percent: int) -> DataFrame:
+    """Links (node, least) that join all that belong together in each tile: rows of nodes, sets, nodes_2, sets_2."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                one, sets, other, other_sets = (batch.column(i)[k].values for i in range(4))
+                both = shared_shingles(sets, other_sets)
+                sizes = np.diff(sets.offsets.to_numpy())[:, None] + np.diff(other_sets.offsets.to_numpy())
+                linked = 100 * both >= percent * (sizes - both)
+                nodes, others = one.to_numpy(), other.to_numpy()
+                least, other_least = smallest_reachable(linked, nodes, others)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in ((nodes, others), (least, other_least))], ["node", "least"])
 
-def _between_components(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of classes that share a bucket but are in different components so far."""
-    placed = members.join(found.withColumnRenamed("node", "b"), "b", "left").select("band", "b", F.coalesce("component", "b").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    blocks = placed.join(mixed, "band").groupBy("band", "component", F.pmod(F.hash("b"), F.lit(_BLOCK)).alias("part")).agg(F.collect_list("b").alias("nodes"))
-    one = blocks.select("band", F.col("component").alias("one"), F.col("nodes").alias("a"))
-    other = blocks.select("band", F.col("component").alias("other"), F.col("nodes").alias("b"))
-    pairs = one.join(other, "band").where("one < other").select(F.explode("a").alias("a"), "b").select("a", F.explode("b").alias("b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return tiles.mapInArrow(compare, "node bigint, least bigint").where("node != least")
 
 
 def link_near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,21 +190,27 @@ def link_near_duplicates(documents: DataFrame, percent: int = 80, shingle_words:
     rows = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     sketched = _sketched(rows, shingle_words).checkpoint()
 
-    grouped = sketched.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "bands")).alias("least"))
-    classes = grouped.select(F.monotonically_increasing_id().alias("node"), "set_id", F.col("least.doc_id").alias("least_id"), F.col("least.bands").alias("bands")).checkpoint()
+    grouped = sketched.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("least"))
+    classes = grouped.select(F.monotonically_increasing_id().alias("node"), "set_id", F.col("least.doc_id").alias("least_id"), F.col("least.n_shingles").alias("size"), F.col("least.bands").alias("bands")).checkpoint()
 
+    # Classes that share buckets, directly or over others, are a family.
     buckets = classes.select("node", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").select("band", "a")
-    members = buckets.join(shared, "band").select("band", "a", F.col("node").alias("b")).checkpoint()
-
-    # The texts of classes that share a bucket, one document for each.
-    wanted = members.select(F.col("b").alias("node")).distinct().join(classes.select("node", "set_id", F.col("least_id").alias("doc_id")), "node")
-    sets = _complete_sets(rows.join(wanted, "doc_id").select("node", "set_id", "text"), shingle_words)
-
-    with_first = members.where("a < b").select("a", "b").distinct()
-    links = _confirmed(with_first, sets, percent).checkpoint()
-    rest = _between_components(members, connected_components(links)).join(with_first, ["a", "b"], "left_anti")
-    found = connected_components(links.union(_confirmed(rest, sets, percent)))
+    shared = buckets.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    families = connected_components(buckets.join(shared, "band").select("first", "node")).withColumnRenamed("component", "family")
+    candidates = families.join(classes.drop("bands"), "node")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("size") / BLOCK_SHINGLES)).alias("parts")
+    parts = candidates.groupBy("family").agg(parts).checkpoint()
+    wanted = candidates.join(parts, "family").select("family", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node", "set_id", F.col("least_id").alias("doc_id"))
+
+    # A family's complete sets are compared block by block.
+    sets = _complete_sets(rows.join(wanted, "doc_id"), shingle_words)
+    blocks = sets.groupBy("family", "part").agg(F.collect_list("node").alias("nodes"), F.collect_list("shingles").alias("sets")).checkpoint()
+    within = _compared(blocks.select("nodes", "sets", "nodes", "sets"), percent)
+    large = blocks.join(parts.where("parts > 1"), "family")
+    others = large.select("family", F.col("part").alias("other"), F.col("nodes").alias("nodes_2"), F.col("sets").alias("sets_2"))
+    ahead = large.where("part + 1 < parts").withColumn("other", F.explode(F.sequence(F.col("part") + 1, F.col("parts") - 1)))
+    between = _compared(ahead.join(others, ["family", "other"]).select("nodes", "sets", "nodes_2", "sets_2"), percent)
+    found = connected_components(within.union(between))
 
     placed = classes.join(found, "node", "left").select("set_id", "least_id", F.coalesce("component", "node").alias("component"))
     least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
