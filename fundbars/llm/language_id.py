@@ -31,7 +31,7 @@ DIMENSIONS = 1024
 UNDETERMINED = "und"
 
 #: Symbols whose runs are counted at once; longer texts are counted piece by piece.
-_PIECE = 1_000_000
+_PIECE = 500_000
 #: Distinct runs whose vectors are held at once.
 _RUNS = 4096
 

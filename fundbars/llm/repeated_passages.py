@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 from fundbars.llm.arrays import Words, text_chunks
 
 #: Words whose hashes a task gathers before it sends them off.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
 
 _SENT = pa.schema(
     [("bucket", pa.int32()), ("chunk", pa.int64()), ("values", pa.binary()), ("asking", pa.binary()), ("items", pa.binary()), ("keys", pa.list_(pa.int64())), ("counts", pa.binary()), ("places", pa.binary()), ("known", pa.binary())]

@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Characters of remembered words; beyond them a worker forgets and starts afresh.
-REMEMBERED_CHARACTERS = 6_000_000
+REMEMBERED_CHARACTERS = 2_000_000
 #: Words that go through the tokenizer in one string.
 _JOINED = 64
 
