@@ -40,10 +40,14 @@ _RECORD_SCHEMA = "map<string, string>"
 def response_status(http_status: Column, body: Column) -> Column:
     """Outcome label of one response; the first matching rule wins.
 
-    ``json_object_keys`` is NULL for a NULL body, text that is not JSON
+    The body is read as the only element of an array, so text after the
+    object counts as an error, as do single quotes and raw control
+    characters.  The keys are NULL for a NULL body, text that is not JSON
     (truncated files included) and JSON that is not an object.
     """
-    keys = F.json_object_keys(body)
+    strict = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string, string>>", strict)
+    keys = F.when(F.size(parsed) == 1, F.map_keys(F.get(parsed, 0)))
     rate_limited = F.array_contains(keys, RATE_LIMIT_KEYS[0]) | F.array_contains(keys, RATE_LIMIT_KEYS[1])
     return (
         F.when(http_status >= 400, F.lit(HTTP_ERROR))
@@ -89,8 +93,11 @@ def last_value_per_key(m: Column) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    """Year-month-day with or without zero padding; NULL unless a real calendar date."""
-    return F.try_to_date(text, "yyyy-M-d")
+    """Year-month-day with or without zero padding; NULL unless a real calendar date.
+
+    Years have four digits and no sign.
+    """
+    return F.when(text.rlike(r"^\d{4}-"), F.try_to_date(text, "yyyy-M-d"))
 
 
 def parse_price(text: Column) -> Column:

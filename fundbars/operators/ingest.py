@@ -24,9 +24,10 @@ from fundbars.functions.joins import small_side
 REQUEST_KEY = ["run_id", "request_seq"]
 BAR_KEY = ["symbol", "price_date"]
 BAR_VALUES = ["open", "high", "low", "close", "volume"]
-# Ids of inserted bars are spread over this many days per symbol slot.
-_ID_DAY_SPAN = 200_000
-_ID_EPOCH = "1900-01-01"
+# Ids of inserted bars are spread over this many days per symbol slot: more than
+# there are from the epoch to the last day of the year 9999, the latest that parses.
+_ID_DAY_SPAN = 4_000_000
+_ID_EPOCH = "0000-01-01"
 
 
 def spread_requests(payloads: DataFrame) -> DataFrame:
@@ -290,7 +291,7 @@ def load_batch(payloads: DataFrame, cursors: DataFrame) -> DataFrame:
 def _new_ids(inserted: DataFrame, max_id: DataFrame) -> DataFrame:
     """Deterministic, collision-free ids for inserted bars.
 
-    ``max stored id + 1 + symbol slot * span + days since 1900``: unique per
+    ``max stored id + 1 + symbol slot * span + days since year 0``: unique per
     ``(symbol, price_date)``, above every stored id and independent of
     partitioning, so a recomputed task yields the same ids.  Only the
     distinct inserted symbols are ranked, never the rows.

@@ -66,7 +66,10 @@ def daily_warehouse_run(
     benchmark: str = "BMX",
 ) -> DailyRunResult:
     """Run the whole weekday job against the warehouse at ``root``."""
-    dims = [int(n.split("=")[1]) for n in storage.list_names(spark, f"{root.rstrip('/')}/dims/fund_versions") if n.startswith("v=")]
+    # A version without its success marker was left by a run that died; it is written anew.
+    names = [n for n in storage.list_names(spark, f"{root.rstrip('/')}/dims/fund_versions") if n.startswith("v=")]
+    versions = [int(n.split("=")[1]) for n in names]
+    dims = [v for v in versions if storage.exists(spark, f"{dimension_path(root, v)}/_SUCCESS")]
     version = (max(dims) + 1) if dims else 1
     current = spark.read.schema(FUND_VERSIONS).parquet(dimension_path(root, version - 1)) if dims else fund_versions
     scd2_merge(current, snapshots).write.mode("overwrite").parquet(dimension_path(root, version))

@@ -167,6 +167,19 @@ def upsert_touched_months(
     merged = bar_upsert(touched, batch, now, id_floor=floor).withColumn("month", month_of(F.col("price_date")))
     stage = layout.staging(load, "bars")
     by_month(merged, "symbol", "price_date").write.mode("overwrite").partitionBy("month").parquet(stage)
+    swap_staged_months(spark, layout, load)
+
+
+def swap_staged_months(spark: SparkSession, layout: Layout, load: int) -> None:
+    """Put a load's staged months in place of the stored ones.
+
+    Swapping twice gives the same table.  A load that died here may have left
+    a month half replaced; the staged copy is complete (it has its success
+    marker), so the next load first calls this for the one that died.
+    """
+    stage = layout.staging(load, "bars")
+    if not exists(spark, f"{stage}/_SUCCESS"):
+        return
     # Staged files are already one month each and sorted, so the swap copies them as they are.
     staged = spark.read.schema(STORED_BARS).parquet(stage)
     (

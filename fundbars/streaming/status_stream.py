@@ -1,12 +1,11 @@
 """Running counts of landed responses per landing day and outcome, as a stream.
 
-Copies of a landed file carry the same ``(run_id, request_seq)`` and
-``landed_at``; ``dropDuplicatesWithinWatermark`` removes them even when
-they fall into different micro-batches, with state bounded by the
-watermark.  Counts are a windowed aggregation per landing day in update
-mode; every micro-batch merges its updated day totals into a new version of
-the result table, so a replayed micro-batch rewrites the same version and a
-restart from the checkpoint neither loses nor doubles a count.
+Copies of a landed file carry the same ``(run_id, request_seq)``.  Every
+micro-batch drops the requests that earlier ones have counted, however long ago,
+adds the rest to a stored ledger of counted requests, and adds their totals to a
+new version of the result table.  Both are written under the micro-batch's number
+and read only up to the one before, so a replayed micro-batch rewrites the same
+version and a restart neither loses nor doubles a count.
 """
 
 from __future__ import annotations
@@ -20,26 +19,15 @@ from fundbars.plans import storage
 from fundbars.streaming.bar_stream import landed_payload_stream
 
 KEY = ["landed_date", "status"]
+REQUEST_KEY = ["run_id", "request_seq"]
+LEDGER_SCHEMA = "run_id bigint, request_seq int, batch bigint"
 COUNTS_SCHEMA = "landed_date date, status string, payloads bigint"
 
 
-def status_updates(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Streaming day/status totals; ``lateness`` bounds how far arrival order may lag.
-
-    The watermark needs a zoned timestamp, so ``landed_at`` (wall-clock UTC
-    without zone) is cast for event time only; the landing day is taken from
-    the zone-less value, so it does not depend on the session time zone.
-    The aggregation state holds one count per day and outcome.
-    """
-    s = stream.select(
-        "run_id",
-        "request_seq",
-        F.to_date("landed_at").alias("landed_date"),
-        F.col("landed_at").cast("timestamp").alias("event_time"),
-        P.response_status(F.col("http_status"), F.col("body")).alias("status"),
-    )
-    s = s.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["run_id", "request_seq"])
-    return s.groupBy("landed_date", "status").agg(F.count("*").alias("payloads"))
+def labelled_requests(stream: DataFrame) -> DataFrame:
+    """Landing day (UTC wall clock) and outcome of every landed response."""
+    status = P.response_status(F.col("http_status"), F.col("body")).alias("status")
+    return stream.select(*REQUEST_KEY, F.to_date("landed_at").alias("landed_date"), status)
 
 
 def _version_path(root: str, batch_id: int) -> str:
@@ -61,30 +49,29 @@ def start_status_stream(
     root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    lateness: str = "7 days",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the counting stream; results are versioned under ``root``."""
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        s = updates.sparkSession
-        prev = [
-            int(n[2:])
-            for n in storage.list_names(s, root)
-            if n.startswith("v=") and int(n[2:]) < batch_id and storage.exists(s, f"{_version_path(root, int(n[2:]))}/_SUCCESS")
-        ]
-        if prev:
-            old = s.read.schema(COUNTS_SCHEMA).parquet(_version_path(root, max(prev)))
-            merged = old.join(updates.select(*KEY), KEY, "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        merged.coalesce(1).write.mode("overwrite").parquet(_version_path(root, batch_id))
-
-    writer = (
-        status_updates(landed_payload_stream(spark, landing, max_files_per_trigger), lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-    )
+    ledger = f"{root.rstrip('/')}/_counted"
+
+    def merge(landed: DataFrame, batch_id: int) -> None:
+        s = landed.sparkSession
+        new = landed.dropDuplicates(REQUEST_KEY)
+        if storage.exists(s, ledger):
+            counted = s.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("batch") < batch_id)
+            new = new.join(counted.select(*REQUEST_KEY), REQUEST_KEY, "left_anti")
+        path = f"{ledger}/batch={batch_id}"
+        new.write.mode("overwrite").parquet(path)
+        totals = s.read.schema(new.schema).parquet(path).groupBy(*KEY).agg(F.count("*").alias("payloads"))
+        done = [int(n[2:]) for n in storage.list_names(s, root) if n.startswith("v=") and int(n[2:]) < batch_id]
+        done = [v for v in done if storage.exists(s, f"{_version_path(root, v)}/_SUCCESS")]
+        if done:
+            totals = totals.unionByName(s.read.schema(COUNTS_SCHEMA).parquet(_version_path(root, max(done))))
+            totals = totals.groupBy(*KEY).agg(F.sum("payloads").alias("payloads"))
+        totals.coalesce(1).write.mode("overwrite").parquet(_version_path(root, batch_id))
+
+    stream = labelled_requests(landed_payload_stream(spark, landing, max_files_per_trigger))
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -4,12 +4,16 @@ Every response body, ticker and error text in this module is made up for the tes
 """
 
 import datetime as dt
+import os
+import shutil
 from decimal import Decimal as D
 
 import pytest
 
 from fundbars.operators import ingest
 from fundbars.operators.ingest import bar_upsert, cursor_advance, upsert_counts
+from fundbars.functions.payload import parse_date
+from fundbars.plans import storage
 from fundbars.plans.incremental import incremental_load
 from tests import brute
 from tests.fixtures import bars_df
@@ -36,6 +40,11 @@ def _good(sym):
         ('{"Meta Data": {"2. Symbol": "X"}', "invalid"),
         ("<html>busy</html>", "invalid"),
         ("[1, 2]", "invalid"),
+        ('{"Note": 1} and more', "invalid"),
+        ('{"Note": 1}{"Note": 2}', "invalid"),
+        ("{'Note': 1}", "invalid"),
+        ('{"Note": "a\tb\x01"}', "invalid"),
+        ("", "invalid"),
     ],
 )
 def test_third_request_failure(spark, bad, label):
@@ -241,3 +250,47 @@ def test_odd_series_shapes_match_a_json_reader(spark):
     assert reasons[(1, "2024-04-03")] == "missing_field"
     assert reasons[(3, "2024-04-02")] == "bad_number"
     assert (2, "2024-04-02") not in reasons
+
+
+def test_new_ids_are_unique_for_every_date_that_parses(spark):
+    days = [dt.date(1, 1, 1), dt.date(1899, 12, 31), dt.date(1900, 1, 11), dt.date(2447, 8, 11), dt.date(9999, 12, 31)]
+    price = D("1.0000")
+    stored = bars_df(spark, [])
+    batch = spark.createDataFrame(
+        [(s, d, price, price, price, price, 1) for s in ("AAAA", "BBBB", "CCCC") for d in days],
+        "symbol string, price_date date, open decimal(12,4), high decimal(12,4), low decimal(12,4), close decimal(12,4), volume bigint",
+    )
+    ids = [r.id for r in bar_upsert(stored, batch, "2024-04-05 00:00:00").collect()]
+    assert len(set(ids)) == 15 and min(ids) > 0
+
+
+def test_signed_and_five_digit_years_are_no_dates(spark):
+    texts = spark.createDataFrame([("+12024-4-2",), ("12024-04-02",), ("2024-4-2",), ("-2024-4-2",)], "t string")
+    assert [r[0] for r in texts.select(parse_date(texts.t)).collect()] == [None, None, dt.date(2024, 4, 2), None]
+
+
+def test_run_that_failed_in_an_earlier_load_stays_failed(spark, scratch_dir):
+    rows = _run([_good("AAAA"), ("BBBB", 503, None), _good("CCCC")])
+    init = dict(initial_bars=bars_df(spark, []), initial_cursors=cursors_df(spark, {}))
+    first = incremental_load(spark, payloads_df(spark, rows[:2]), scratch_dir + "/w", "2024-04-05 00:00:00", **init)
+    assert first.failed_runs == 1
+    second = incremental_load(spark, payloads_df(spark, rows), scratch_dir + "/w", "2024-04-06 00:00:00")
+    run = second.run_status.first()
+    assert (run.outcome, run.first_failure_seq, run.first_failure_status, run.kept) == ("failed", 2, "http_error", 0)
+    with pytest.raises(RuntimeError):
+        second.raise_for_failures()
+
+
+def test_load_finishes_the_swap_of_one_that_died(spark, scratch_dir):
+    rows, root = _run([_good("AAAA"), _good("BBBB")]), scratch_dir + "/w"
+    init = dict(initial_bars=bars_df(spark, []), initial_cursors=cursors_df(spark, {}))
+    res = incremental_load(spark, payloads_df(spark, rows), root, "2024-04-05 00:00:00", **init)
+    exp = sorted(tuple(r) for r in res.bars.drop("fetched_at").collect())
+    # As if the job had ended while the month was being replaced, before the commit.
+    layout = storage.Layout(root)
+    os.remove(layout.commit(1))
+    for name in os.listdir(layout.bars):
+        if name.startswith("month="):
+            shutil.rmtree(os.path.join(layout.bars, name))
+    again = incremental_load(spark, payloads_df(spark, rows), root, "2024-04-05 00:00:00")
+    assert sorted(tuple(r) for r in again.bars.drop("fetched_at").collect()) == exp

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fundbars.operators import audit
 from fundbars.functions.scans import blocked_running, with_order_blocks
 
 
@@ -46,3 +47,20 @@ def test_single_block_uses_the_plain_window(spark, rows):
     assert {tuple(r[:3]): r.r for r in one.select(*key, "r").collect()} == {
         tuple(r[:3]): r.r for r in many.select(*key, "r").collect()
     }
+
+
+def test_late_landings_are_the_same_for_any_number_of_blocks(spark):
+    # Made-up requests, enough for range bounds to be sampled; every 97th lands weeks late.
+    late = F.when(F.col("id") % 97 == 0, 20_000_000).otherwise(0)
+    landed = F.timestamp_seconds(1_700_000_000 + F.col("id") * 60 + late).cast("timestamp_ntz")
+    requests = spark.range(60_000).select(
+        (F.col("id") / 10).cast("bigint").alias("run_id"),
+        (F.col("id") % 10).cast("int").alias("request_seq"),
+        F.concat(F.lit("S"), F.col("id") % 10 * F.when(F.col("id") % 3 == 0, 0).otherwise(1)).alias("symbol"),
+        landed.alias("landed_at"),
+    )
+    one, many = (
+        audit.late_landings(requests.where("run_id % 20 = 0 or run_id > 5900"), n).agg(F.count("*"), F.sum("later_runs_before")).first()
+        for n in (1_000_000, 200)
+    )
+    assert one == many and one[0] > 0

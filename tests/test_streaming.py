@@ -10,7 +10,7 @@ from fundbars.streaming.bar_stream import start_bar_stream
 from fundbars.streaming.status_stream import latest_counts, start_status_stream
 from tests import brute
 from tests.fixtures import bars_df
-from tests.payloads import as_dicts, cursors_df, payloads_df
+from tests.payloads import as_dicts, cursors_df, payloads_df, row
 from tests.test_ingest import _scenario
 
 
@@ -62,7 +62,9 @@ def test_status_stream_counts_copies_once_across_batches(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
     files = _files(rows)
-    files[2] = files[2] + [copy]  # the same file lands again later
+    # The same file lands again later, and another weeks behind the newest.
+    rows.append(row(9, 1, "AAAA", "{}", landed=dt.datetime(2024, 3, 1)))
+    files[2] = files[2] + [copy, rows[-1]]
     root, ckpt = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ckpt")
     _land(spark, files[0], landing, "f0", 1_700_000_000)
     start_status_stream(spark, landing, root, ckpt, max_files_per_trigger=1).awaitTermination()
