@@ -9,6 +9,7 @@ three white-space characters meet, or two at its end, is encoded as it is.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Callable, Sequence
@@ -16,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Characters of remembered words; beyond them a worker forgets and starts afresh.
+#: Characters of remembered words; beyond them a worker forgets those it hasn't met since it last did so.
 REMEMBERED_CHARACTERS = 2_000_000
 #: Words that go through the tokenizer in one string.
 _JOINED = 64
@@ -32,6 +33,7 @@ class WordwiseEncoder:
         self.encode = encode
         self.texts_at_once = texts_at_once
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.held = 0
 
     def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
@@ -47,12 +49,13 @@ class WordwiseEncoder:
             heads.append(head)
             tails.append(tail)
         if self.held > REMEMBERED_CHARACTERS:
-            self.known.clear()
-            self.held = 0
-        new = list(set().union(*tails).difference(self.known))
+            self.older, self.known, self.held = self.known, {}, 0
+        met = set().union(*tails).difference(self.known)
+        new = list(met.difference(self.older))
         found = self.encode(heads + [f" {word}" for word in new])
+        self.known.update((word, self.older[word]) for word in met.intersection(self.older))
         self.known.update(zip(new, found[len(heads) :], strict=True))
-        self.held += sum(map(len, new))
+        self.held += sum(map(len, met))
         return [head + b"".join(map(self.known.__getitem__, tail)) for head, tail in zip(found, tails, strict=False)]
 
 
@@ -61,6 +64,8 @@ def library_encoder(path: str) -> WordwiseEncoder:
     """The encoder of a ``tokenizers`` file, without added special tokens; kept by each worker."""
     from tokenizers import Tokenizer
 
+    # Spark runs a task on every core already; more threads in each only wait for one another.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()

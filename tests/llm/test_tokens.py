@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from fundbars.llm import packing, pair_index_bpe, token_store
+from fundbars.llm import packing, pair_index_bpe, token_store, tokens
 from fundbars.llm.tokens import library_encoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -33,6 +33,21 @@ def test_wordwise_encoding_equals_the_library(name):
         assert pair_index_bpe.PairMerger(_path(name)).encode([t or "" for t in texts]) == _expected(name, texts)
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_CHARACTERS", 60)
+    asked = []
+
+    def encode(strings):
+        asked.extend(s for s in strings if s)
+        return [s.encode() for s in strings]
+
+    texts = [f" common word{i // 2 % 40} rare{i}" for i in range(200)]
+    assert tokens.WordwiseEncoder(encode, texts_at_once=1)(texts) == [t.encode() for t in texts]
+    # A word in constant use is never forgotten, others are.
+    assert asked.count(" common") == 1
+    assert asked.count(" word0") == 3
+
+
 def test_pair_index_round_trip(spark):
     path = _path("byte_bpe_50k.json")
     encoded = pair_index_bpe.encode_documents(documents(spark, list(enumerate(TEXTS))), path)
