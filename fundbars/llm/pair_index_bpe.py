@@ -146,7 +146,7 @@ class PairMerger:
 @lru_cache(maxsize=2)
 def _merger(path: str) -> tuple[PairMerger, WordwiseEncoder]:
     merger = PairMerger(path)
-    return merger, WordwiseEncoder(merger.encode, texts_at_once=5000)
+    return merger, WordwiseEncoder(merger.encode, texts_at_once=2000)
 
 
 def encode_documents(documents: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
