@@ -21,7 +21,8 @@ million at 0.85, and one in ten thousand at 0.8 (40 bands of 7 bins).
 
 Defined results: a null text, or one without words, has an empty set and links
 with nothing; a text with fewer words than a shingle has its whole sequence as
-one; rows that repeat a document belong to its class.
+one; rows that repeat a document belong to its class.  A document without an id links
+like any other, but gives no component its id, and its ``kept`` is null.
 """
 
 from __future__ import annotations
@@ -105,24 +106,24 @@ def _set_id(shingles: np.ndarray) -> bytes | None:
 
 
 def _sketched(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (null for an empty set) and bands of every document."""
+    """doc_id, row_key, n_shingles, set_id (null for an empty set) and bands of every document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_chunks(batch.column(1)):
+            for row, data, offsets in text_chunks(batch.column(2)):
                 sets = shingle_sets(data, offsets, shingle_words)
                 sizes = np.array([len(s) for s in sets])
                 names = [_set_id(s) for s in sets]
                 bands = pa.FixedSizeListArray.from_arrays(pa.array(_band_hashes(similarity_sketches(sets)).ravel()), BANDS).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), bands], ["doc_id", "n_shingles", "set_id", "bands"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), batch.column(1).slice(row, len(sets)), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), bands], ["doc_id", "row_key", "n_shingles", "set_id", "bands"])
 
-    return documents.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>")
+    return documents.select("doc_id", "row_key", "text").mapInArrow(sketch, "doc_id bigint, row_key bigint, n_shingles bigint, set_id binary, bands array<bigint>")
 
 
 def _complete_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     """family, part, node and shingles of rows that come with their class's set_id and text.
 
-    Rows whose text has another set go: their document's id is there more than once.
+    Rows whose text has another set go: their key is that of a different row by chance.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,10 +189,13 @@ def link_near_duplicates(documents: DataFrame, percent: int = 80, shingle_words:
     """
     checkpoint_dir(documents.sparkSession)
     rows = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
     sketched = _sketched(rows, shingle_words).checkpoint()
 
-    grouped = sketched.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("least"))
-    classes = grouped.select(F.monotonically_increasing_id().alias("node"), "set_id", F.col("least.doc_id").alias("least_id"), F.col("least.n_shingles").alias("size"), F.col("least.bands").alias("bands")).checkpoint()
+    # A null is the smallest value in a struct, so rows without an id are put last.
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key", "n_shingles", "bands"))
+    grouped = sketched.where("set_id is not null").groupBy("set_id").agg(first.alias("least"))
+    classes = grouped.select(F.monotonically_increasing_id().alias("node"), "set_id", F.col("least.doc_id").alias("least_id"), F.col("least.row_key").alias("row_key"), F.col("least.n_shingles").alias("size"), F.col("least.bands").alias("bands")).checkpoint()
 
     # Classes that share buckets, directly or over others, are a family.
     buckets = classes.select("node", F.explode("bands").alias("band"))
@@ -200,10 +204,10 @@ def link_near_duplicates(documents: DataFrame, percent: int = 80, shingle_words:
     candidates = families.join(classes.drop("bands"), "node")
     parts = F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("size") / BLOCK_SHINGLES)).alias("parts")
     parts = candidates.groupBy("family").agg(parts).checkpoint()
-    wanted = candidates.join(parts, "family").select("family", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node", "set_id", F.col("least_id").alias("doc_id"))
+    wanted = candidates.join(parts, "family").select("family", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node", "set_id", "row_key")
 
-    # A family's complete sets are compared block by block.
-    sets = _complete_sets(rows.join(wanted, "doc_id"), shingle_words)
+    # A family's complete sets are compared block by block; equal rows have one key and count once.
+    sets = _complete_sets(rows.join(wanted, "row_key").dropDuplicates(["node", "doc_id"]), shingle_words)
     blocks = sets.groupBy("family", "part").agg(F.collect_list("node").alias("nodes"), F.collect_list("shingles").alias("sets")).checkpoint()
     within = _compared(blocks.select("nodes", "sets", "nodes", "sets"), percent)
     large = blocks.join(parts.where("parts > 1"), "family")

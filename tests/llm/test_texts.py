@@ -70,6 +70,14 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert near_duplicates.link_near_duplicates(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_copies_without_an_id_leave_their_group_whole(spark):
+    text, alone = prose(1, 150), prose(2, 150)
+    near, alone_near = text + " end", alone + " end"
+    rows = [(5, text), (None, text), (3, text), (4, near), (None, near), (None, alone), (None, alone), (8, alone_near)]
+    found = near_duplicates.link_near_duplicates(documents(spark, rows)).collect()
+    assert Counter((r.doc_id, r.component_id, r.kept) for r in found) == Counter({(3, 3, True): 1, (4, 3, False): 1, (5, 3, False): 1, (None, 3, None): 2, (None, 8, None): 2, (8, 8, True): 1})
+
+
 def test_sketches_agree_as_often_as_sets_overlap():
     rng = np.random.default_rng(0)
     pool = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
