@@ -9,7 +9,8 @@ parent: giving them different labels costs the edge.  The labels with the lowest
 price are the minimum cut, found by maximum flow.
 
 Defined results: null or empty HTML, and a page without content, give an empty text;
-missing end tags close with their parents; nothing else is dropped or cut off.
+missing end tags close with their parents, and an open head where the body starts; a
+formula is the text of its symbols; nothing else is dropped or cut off.
 """
 
 from __future__ import annotations
@@ -23,13 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Parts of a formula.
+MATH = frozenset(
+    "math maction annotation annotation-xml menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
 #: Elements that stand in the line of a text; all others end a block.
-INLINE = frozenset(
+INLINE = MATH | frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without text of the page.
-SILENT = frozenset("head script style template noscript svg math iframe object canvas audio video select button textarea".split())
+SILENT = frozenset("title script style template noscript svg annotation annotation-xml iframe object canvas audio video select button textarea".split())
+#: Elements that can stand in a head; any other starts the body.
+IN_HEAD = frozenset("title base basefont bgsound link meta noframes noscript script style template".split())
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -62,6 +69,8 @@ class _Blocks(HTMLParser):
         self.last_of: dict[int, int] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.stack and self.stack[-1][0] == "head" and tag not in IN_HEAD:
+            self.handle_endtag("head")
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:

@@ -18,6 +18,14 @@ def test_article_is_cut_out_of_a_page():
     assert [main_text.main_text(x) for x in (None, "", "<nav>Home</nav>", "<", "<article>a<br>b</article>")] == ["", "", "", "", "a b"]
 
 
+def test_open_head_and_formulas_lose_no_text():
+    text = "Water boils at a lower temperature on high mountains."
+    for start in ("<body>", "", "<body></head>"):
+        assert main_text.main_text(f"<html><head><title>No</title><meta name=x><style>p{{}}</style>{start}<article><p>{text}</p></article>") == text
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation>E=m</annotation></semantics></math>"
+    assert main_text.main_text(f"<article><p>We write {formula} for short.</p></article>") == "We write E=m for short."
+
+
 def test_minimum_cut_has_the_lowest_price():
     rng = np.random.default_rng(0)
     for _ in range(50):
