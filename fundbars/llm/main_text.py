@@ -40,19 +40,24 @@ IN_HEAD = frozenset("title base basefont bgsound link meta noframes noscript scr
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-#: How containers speak for the text in them: 2 and 1 for content, -1 and -2 for boilerplate.
-TAG_ROLES = {"article": 2, "main": 2, "header": -1, "form": -1, "nav": -2, "footer": -2, "aside": -2, "menu": -2, "dialog": -2, "fieldset": -1}
-ARIA_ROLES = {"main": 2, "article": 2, "navigation": -2, "banner": -1, "contentinfo": -2, "complementary": -2, "search": -2, "dialog": -2, "alertdialog": -2}
-#: Words in class and id attributes.
+#: How containers speak for the text in them: 2 and 1 for content, -1 to -3 for boilerplate.
+#: An article in a container of -2 is content again; in one of -3, only a main element is.
+TAG_ROLES = {"article": 2, "main": 2, "header": -1, "form": -1, "nav": -3, "footer": -3, "aside": -3, "menu": -3, "dialog": -3, "fieldset": -1}
+ARIA_ROLES = {"main": 2, "article": 2, "navigation": -3, "banner": -1, "contentinfo": -3, "complementary": -3, "search": -3, "dialog": -3, "alertdialog": -3}
+#: Words in class and id attributes.  Comments and recommendations are often articles themselves.
 NAME_ROLES = {word: -2 for word in (
     "ad ads advert advertisement adverts advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb breadcrumbs sidebar side footer foot "
-    "comment comments commentlist reply replies respond disqus discussion cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe subscription signup login "
-    "related recommended recommendations share sharing social toolbar pagination pager widget widgets copyright disclaimer skip"
+    "cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe subscription signup login "
+    "share sharing social toolbar pagination pager widget widgets copyright disclaimer skip"
+).split()} | {word: -3 for word in (
+    "comment comments commentlist reply replies respond disqus discussion related recommended recommendations"
 ).split()} | {word: -1 for word in "header masthead topbar tags tag meta byline search form".split()} | {word: 1 for word in "article content post entry story text main body".split()}
 
+#: Names that tell what a page has or is about, not what the element is: has-sidebar, tag-promotion.
+_ABOUT = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S+", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SENTENCE_END = re.compile(r"""[.!?…。؟।]["'”»)\]]*(?:\s|$)""")
-_CONTEXT = {2: 4.0, 1: 1.5, 0: 0.0, -1: -3.0, -2: -9.0}
+_CONTEXT = {2: 4.0, 1: 1.5, 0: 0.0, -1: -3.0, -2: -9.0, -3: -9.0}
 
 
 class _Blocks(HTMLParser):
@@ -115,17 +120,23 @@ class _Blocks(HTMLParser):
             self.linked += len(data) if self.links else 0
 
     def _role(self, tag: str, attrs: list[tuple[str, str | None]], around: int) -> int:
-        if around == -2:
+        if tag in ("html", "body"):
             return around
         given = dict(attrs)
-        names = {w.lower() for key in ("class", "id") for w in _NAME_WORD.findall(given.get(key) or "")}
-        own = [TAG_ROLES.get(tag, 0), ARIA_ROLES.get((given.get("role") or "").lower(), 0), *(NAME_ROLES.get(w, 0) for w in names)]
-        if tag in ("html", "body"):
-            own = [0]
-        if min(own) == -2 or around == 2 and tag == "header":
-            return min(around, -2) if min(own) == -2 else around
+        aria = (given.get("role") or "").lower()
+        own = [TAG_ROLES.get(tag, 0), ARIA_ROLES.get(aria, 0)]
+        if "main" in (tag, aria):
+            return 2
+        if around == -3 or min(own) == -3:
+            return -3
         if max(own) == 2:
             return 2
+        names = {w.lower() for key in ("class", "id") for w in _NAME_WORD.findall(_ABOUT.sub("", given.get(key) or ""))}
+        own += [NAME_ROLES.get(w, 0) for w in names]
+        if around == -2 or min(own) < -1:
+            return min(around, *own)
+        if around == 2 and tag == "header":
+            return around
         if min(own) == -1:
             return -1
         return max(own) if around == 0 else around

@@ -26,6 +26,17 @@ def test_open_head_and_formulas_lose_no_text():
     assert main_text.main_text(f"<article><p>We write {formula} for short.</p></article>") == "We write E=m for short."
 
 
+def test_names_around_an_article_do_not_drop_it():
+    text = "Water boils at a lower temperature on high mountains."
+    for start in (
+        '<div class="site has-sidebar"><div>', '<div class="site sidebar-right"><article>', '<main class="no-sidebar">', '<article class="post tag-promotion">',
+        '<article class="post promotion">', '<div class="comments-open"><main>', '<div id="banner-page"><div class="share"><article>',
+    ):
+        assert main_text.main_text(f"<body>{start}<p>{text}</p>") == text
+    for start in ("<div class=sidebar><div>", "<div class=comments><article>", "<article><div class=related-posts><article>", "<aside><article>", "<main><div class=promo>"):
+        assert main_text.main_text(f"<body>{start}<p>{text}</p>") == ""
+
+
 def test_minimum_cut_has_the_lowest_price():
     rng = np.random.default_rng(0)
     for _ in range(50):
