@@ -15,14 +15,15 @@ A tile reports each vector's number of links and one link to the smallest vector
 of its component in the tile, never all pairs, so thousands of near copies cost
 thousands of rows.
 
-Defined results: vectors that are null or zero, hold a null or non-finite
-component, or aren't as long as most others link with nothing; repeated rows
-link with each other.
+Defined results: vectors that are null or zero, or hold a null or non-finite
+component, link with nothing; vectors link only with others of their length;
+repeated rows link with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundbars.llm.components import connected_components
-from fundbars.llm.vectors import as_blocks, as_matrix, usable_vectors
+from fundbars.llm.vectors import as_blocks, as_matrix, by_length, usable_vectors
 from fundbars.session import checkpoint_dir
 
 #: Vectors in a block, on average, and those of them that are multiplied at once.
@@ -101,7 +102,6 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: str = "vec_
     usable = usable_vectors(vectors, vec_id, embedding)
     classes = usable.groupBy("embedding").agg(F.count("*").alias("weight"), F.min("vec_id").alias("least_id"))
     classes = classes.select(F.monotonically_increasing_id().alias("node"), "*").checkpoint()
-    count = max(1, -(-classes.count() // BLOCK_VECTORS))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,12 +118,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: str = "vec_
                 if not same:
                     yield _links(others[columns], weights[rows] @ within, other_least)
 
-    # Each block meets itself and the half of the others that follow it in a ring: every two meet once.
-    blocks = as_blocks(classes.select("node", "weight", "embedding"), count, "node")
-    ahead = F.explode(F.sequence(F.lit(0), F.when(F.col("block") * 2 < count, count // 2).otherwise((count - 1) // 2))).alias("ahead")
-    one = blocks.select("*", ahead).select("block", F.pmod(F.col("block") + F.col("ahead"), F.lit(count)).alias("other"), "node", "weight", "embedding")
-    other = blocks.select(F.col("block").alias("other"), F.col("node").alias("node_2"), F.col("weight").alias("weight_2"), F.col("embedding").alias("embedding_2"))
-    tiles = one.join(other, "other").select("block", "other", "node", "weight", "embedding", "node_2", "weight_2", "embedding_2")
+    tiles = reduce(DataFrame.union, [_tiles(part, max(1, -(-n // BLOCK_VECTORS))) for part, n in by_length(classes)])
     found = tiles.mapInArrow(compare, "node bigint, links bigint, least bigint").checkpoint()
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -136,5 +131,17 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: str = "vec_
     return rows.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
 
 
+def _tiles(classes: DataFrame, count: int) -> DataFrame:
+    """All pairs of ``count`` blocks of classes, a row for each.
+
+    Each block meets itself and the half of the others that follow it in a ring: every two meet once.
+    """
+    blocks = as_blocks(classes.select("node", "weight", "embedding"), count, "node")
+    ahead = F.explode(F.sequence(F.lit(0), F.when(F.col("block") * 2 < count, count // 2).otherwise((count - 1) // 2))).alias("ahead")
+    one = blocks.select("*", ahead).select("block", F.pmod(F.col("block") + F.col("ahead"), F.lit(count)).alias("other"), "node", "weight", "embedding")
+    other = blocks.select(F.col("block").alias("other"), F.col("node").alias("node_2"), F.col("weight").alias("weight_2"), F.col("embedding").alias("embedding_2"))
+    return one.join(other, "other").select("block", "other", "node", "weight", "embedding", "node_2", "weight_2", "embedding_2")
+
+
 def _links(nodes: np.ndarray, links: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (nodes, links, least)], ["node", "links", "least"])

@@ -13,8 +13,8 @@
 
 So the result is complete, and the better the windows, the less step 3 has to rank.
 
-Defined results: vectors that are null or zero, hold a null or non-finite
-component, or aren't as long as most others take no part; ties go to the smaller
+Defined results: vectors that are null or zero, or hold a null or non-finite
+component, take no part; candidates are as long as the query; ties go to the smaller
 id; with too few candidates a query gets them all; of a query id with several
 vectors the smallest is searched, and none of its rows is a candidate.
 """
@@ -22,6 +22,7 @@ vectors the smallest is searched, and none of its rows is a candidate.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundbars.llm.vectors import as_blocks, as_matrix, usable_vectors
+from fundbars.llm.vectors import as_blocks, as_matrix, by_length, usable_vectors
 from fundbars.session import checkpoint_dir
 
 CURVES = 4
@@ -161,6 +162,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
     queries = usable.where(is_query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     rows = usable.withColumn("is_query", F.lit(False)).unionByName(queries.withColumn("is_query", F.lit(True)))
     rows = rows.select("vec_id", "is_query", "embedding").checkpoint()
+    return reduce(DataFrame.union, [_nearest(part, k, complete) for part, _ in by_length(rows)])
+
+
+def _nearest(rows: DataFrame, k: int, complete: bool) -> DataFrame:
+    """The result for queries and candidates of one length."""
     near = _ranked(_in_windows(rows, k), k)
     if not complete:
         return near

@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 def usable_vectors(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     """vec_id and embedding of the rows whose vectors can be compared.
 
-    Left out are null and zero vectors, those with a null or non-finite
-    component, and those that aren't as long as most of the table's.
+    Left out are null and zero vectors, and those with a null or non-finite component.
     """
     rows = vectors.select(F.col(vec_id).cast("bigint").alias("vec_id"), F.col(embedding).alias("embedding"))
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.where(F.col("embedding").isNotNull() & whole & F.exists("embedding", lambda x: x != 0))
-    usual = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("embedding") == (usual.length if usual else 0))
+    return rows.where(F.col("embedding").isNotNull() & whole & F.exists("embedding", lambda x: x != 0))
+
+
+def by_length(rows: DataFrame) -> list[tuple[DataFrame, int]]:
+    """The rows with vectors of each length, and their number; only these can be compared.
+
+    An empty table is one part without rows.
+    """
+    length = F.size("embedding")
+    found = rows.groupBy(length.alias("length")).agg(F.count("*").alias("n")).orderBy("length").collect()
+    return [(rows.where(length == r.length), r.n) for r in found] or [(rows, 0)]
 
 
 def as_matrix(column: pa.Array) -> np.ndarray:

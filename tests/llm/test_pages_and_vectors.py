@@ -98,6 +98,15 @@ def test_neighbours_match_a_full_search(spark, monkeypatch):
     assert vector_search.nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(i, [1.0, float(i), 0.5]) for i in range(6)] + [(10, [1.0, 2.0]), (11, [1.0, 2.0]), (12, [2.0, -1.0]), (0, [3.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    links = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.link_vectors(table, 0.999).collect()}
+    assert links[10] == links[11] == (1, 10) and links[12] == (0, 12)
+    found = vector_search.nearest_neighbours(table, F.col("vec_id").isin(0, 10), k=2).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(0, 1, 1), (0, 2, 2), (10, 1, 0), (10, 2, 11)]
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = vector_search.hilbert_keys(cells, 3)
