@@ -21,15 +21,16 @@ SEQUENCE_IDS = 2048
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language can't be told: null texts and those without a letter.
+    """Drops null texts and those without a letter, and labels documents that have no language.
 
-    Languages are learned from the labelled documents; without any, all documents stay.
+    Languages are learned from the labelled documents; without any, labels stay null.
     """
     known = language_id.learn_languages(docs)
     if not known.languages:
-        return docs
-    found = language_id.identify_languages(docs, known)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("row.*")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs, known).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    columns = {"lang": F.coalesce("row.lang", "lang_pred")}
+    return found.select(*(columns.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

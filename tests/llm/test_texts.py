@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fundbars.llm import language_id, near_duplicates, repeated_passages
 from fundbars.llm.arrays import Words
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -35,6 +36,16 @@ def test_languages_of_held_out_texts(spark):
     assert [got[1000 + i] for i in range(3)] == ["und"] * 3 and all(0 <= r.score <= 1 for r in found)
 
 
+def test_language_stage_labels_documents_and_drops_those_without_letters(spark):
+    rows = [(i, prose(i, 40, lang), lang) for i, lang in enumerate(["en", "de"] * 10)] + [(50, prose(50, 40, "de"), None), (51, "12 !?", "en"), (52, None, "en")]
+    docs = documents(spark, rows)
+    left = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {r.doc_id: r.lang for r in left.collect()} == {i: lang for i, _, lang in rows[:20]} | {50: "de"}
+    left = corpus_pipeline.keep_known_languages(spark, documents(spark, [(i, t) for i, t, _ in rows]), "")
+    assert {r.doc_id for r in left.collect()} == {*range(20), 50}
+
+
 def test_language_errors_and_empty_tables(spark):
     docs = documents(spark, [(1, "ein", "de"), (2, "one", "en")])
     with pytest.raises(ValueError):
