@@ -38,6 +38,8 @@ from fundbars.llm.arrays import Words, text_chunks
 
 #: Words whose hashes a task gathers before it sends them off.
 CHUNK_WORDS = 1_000_000
+#: Bytes of text whose hashes one bucket compares.
+BUCKET_BYTES = 64_000_000
 
 _SENT = pa.schema(
     [("bucket", pa.int32()), ("chunk", pa.int64()), ("values", pa.binary()), ("asking", pa.binary()), ("items", pa.binary()), ("keys", pa.list_(pa.int64())), ("counts", pa.binary()), ("places", pa.binary()), ("known", pa.binary())]
@@ -135,14 +137,15 @@ def _gather(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(np.array(about["keys"], np.int64)[documents]), *runs], ["key", "firsts", "lengths"])
 
 
-def _repeated(documents: DataFrame, items: Callable[[pa.RecordBatch, _Chunk], Iterator[None]], buckets: int) -> DataFrame:
-    """Runs of places whose hash occurs elsewhere, for the items that ``items`` adds to chunks."""
+def _repeated(documents: DataFrame, items: Callable[[pa.RecordBatch], Iterator[tuple]], buckets: int, chunk_words: int) -> DataFrame:
+    """Runs of places whose hash occurs elsewhere, for the items that ``items`` finds in a batch (the arguments of ``_Chunk.add``)."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, chunk = TaskContext.get().partitionId() << 32, _Chunk()
         for batch in batches:
-            for _ in items(batch, chunk):
-                if chunk.size >= CHUNK_WORDS:
+            for found in items(batch):
+                chunk.add(*found)
+                if chunk.size >= chunk_words:
                     yield chunk.sent(number, buckets)
                     number, chunk = number + 1, _Chunk()
         if chunk.keys:
@@ -162,12 +165,16 @@ def _covered(firsts: list[int] | None, lengths: list[int], n: int, window: int)
     return covered
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 50, text: str = "text") -> DataFrame:
-    """Every row as struct ``row``, with ``n_words``, ``n_removed`` and ``kept`` (the words left, joined by a space)."""
+def remove_repeated_passages(documents: DataFrame, window: int = 50, text: str = "text", chunk_words: int = CHUNK_WORDS) -> DataFrame:
+    """Every row as struct ``row``, with ``n_words``, ``n_removed`` and ``kept`` (the words left, joined by a space).
+
+    The number of buckets grows with the texts; ``chunk_words`` bounds what a task gathers before it sends.
+    """
     block = (window + 1) // 2
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length(text).cast("bigint"))).first()[0] or 0
+    buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
 
-    def anchors(batch: pa.RecordBatch, chunk: _Chunk) -> Iterator[None]:
+    def anchors(batch: pa.RecordBatch) -> Iterator[tuple]:
         keys = batch.column(0).to_pylist()
         for row, data, offsets in text_chunks(batch.column(1).field(text)):
             words = Words(data, offsets)
@@ -180,10 +187,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, text: str =
             runs = (runs >> np.uint64(32)) * np.uint64(buckets) + (runs & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
             anchor = whole & (place % block == 0)
             counts = np.diff(np.append(0, np.cumsum(anchor))[np.minimum(words.first, len(runs))])
-            chunk.add(keys[row : row + len(n)], counts, place[anchor] // block, runs[anchor], runs[whole & ~anchor])
-            yield
+            yield keys[row : row + len(n)], counts, place[anchor] // block, runs[anchor], runs[whole & ~anchor]
 
-    def windows(batch: pa.RecordBatch, chunk: _Chunk) -> Iterator[None]:
+    def windows(batch: pa.RecordBatch) -> Iterator[tuple]:
         keys, firsts, lengths = (batch.column(i).to_pylist() for i in (0, 2, 3))
         for row, data, offsets in text_chunks(batch.column(1).field(text)):
             words = Words(data, offsets)
@@ -197,8 +203,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, text: str =
                 places.append(np.flatnonzero(met))
             counts = np.array([len(p) for p in places])
             at = np.concatenate([p + low for p, low in zip(places, words.first, strict=False)])
-            chunk.add(keys[row : row + len(places)], counts, np.concatenate(places), runs[at] if len(at) else runs[:0], runs[:0])
-            yield
+            yield keys[row : row + len(places)], counts, np.concatenate(places), runs[at] if len(at) else runs[:0], runs[:0]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,7 +218,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, text: str =
 
     # All three readers take the same columns, so Spark shuffles the texts once.
     rows = documents.select(F.struct("*").alias("row")).select(F.xxhash64("row").alias("key"), "row").repartition(buckets, "key")
-    met = _repeated(rows.sortWithinPartitions("key"), anchors, buckets)
-    repeats = _repeated(rows.join(met, "key").sortWithinPartitions("key"), windows, buckets)
+    met = _repeated(rows.sortWithinPartitions("key"), anchors, buckets, chunk_words)
+    repeats = _repeated(rows.join(met, "key").sortWithinPartitions("key"), windows, buckets, chunk_words)
     kept = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())]
     return rows.join(repeats, "key", "left").mapInArrow(cut, T.StructType([rows.schema["row"], *kept]))

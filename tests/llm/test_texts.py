@@ -111,3 +111,12 @@ def test_repeated_passages_match_a_count_of_all_windows(spark, window):
         expected[doc_id, len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)] += 1
     found = repeated_passages.remove_repeated_passages(documents(spark, rows), window=window)
     assert Counter(tuple(r) for r in found.select("row.doc_id", "n_words", "n_removed", "kept").collect()) == expected
+
+
+def test_passages_are_found_in_every_chunk_of_a_task(spark):
+    shared = prose(9, 60)
+    rows = [(i, f"{prose(i, 180_000)} {shared}") for i in range(4)]
+    assert all(len(t) > 1_000_000 for _, t in rows)
+    docs = documents(spark, rows).coalesce(1)
+    found = repeated_passages.remove_repeated_passages(docs, window=50, chunk_words=1000)
+    assert sorted(found.select("row.doc_id", "n_removed").collect()) == [(i, 60) for i in range(4)]
