@@ -27,6 +27,9 @@ from pyspark.sql import types as T
 from fundbars.llm.arrays import distinct
 from fundbars.llm.tokens import WordwiseEncoder
 
+#: Rows whose texts and ids a worker holds at once.
+TEXTS_AT_ONCE = 1000
+
 #: How byte-level vocabularies split a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 
@@ -146,19 +149,28 @@ class PairMerger:
 @lru_cache(maxsize=2)
 def _merger(path: str) -> tuple[PairMerger, WordwiseEncoder]:
     merger = PairMerger(path)
-    return merger, WordwiseEncoder(merger.encode, texts_at_once=2000)
+    return merger, WordwiseEncoder(merger.encode)
+
 
+def encode_documents(documents: DataFrame, tokenizer: str, text: str = "text", decode: bool = False) -> DataFrame:
+    """Every row as struct ``row``, with ``ids``: the whole text's ids, four bytes each, lowest first.
 
-def encode_documents(documents: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
-    """Every row as struct ``row``, with ``ids``: the whole text's ids, four bytes each, lowest first."""
+    With ``decode``, the same pass adds ``decoded``: the text that these ids stand for.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, encoder = _merger(tokenizer)
+        merger, encoder = _merger(tokenizer)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(encoder(batch.column(0).field(text).to_pylist()), pa.binary())], ["row", "ids"])
+            for part in (batch.slice(low, TEXTS_AT_ONCE) for low in range(0, len(batch), TEXTS_AT_ONCE)):
+                ids = encoder(part.column(0).field(text).to_pylist())
+                columns = {"row": part.column(0), "ids": pa.array(ids, pa.binary())}
+                if decode:
+                    columns["decoded"] = pa.array(map(merger.decode, ids), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = documents.select(F.struct("*").alias("row"))
-    return rows.mapInArrow(encode, T.StructType([rows.schema["row"], T.StructField("ids", T.BinaryType())]))
+    added = [T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())]
+    return rows.mapInArrow(encode, T.StructType([rows.schema["row"], *added[: 1 + decode]]))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:

@@ -87,11 +87,10 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    tokenizer = _tokenizer("byte_bpe_50k.json")
-    encoded = pair_index_bpe.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
-    decoded = pair_index_bpe.decode_documents(encoded.select("row.doc_id", "ids"), tokenizer)
-    ids = F.col("row.ids")
-    return decoded.select("row.doc_id", (F.octet_length(ids) / 4).cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = pair_index_bpe.encode_documents(documents, _tokenizer("byte_bpe_50k.json"), decode=True)
+    n_tokens = (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens")
+    return found.select("row.doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
