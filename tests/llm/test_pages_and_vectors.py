@@ -37,6 +37,26 @@ def test_names_around_an_article_do_not_drop_it():
         assert main_text.main_text(f"<body>{start}<p>{text}</p>") == ""
 
 
+def test_frames_and_sections_with_misleading_names_stay():
+    text = "Water boils at a lower temperature on high mountains."
+    for start in ('<main><div class="elementor-widget-container">', '<article><div class="widget-content">', '<main><div class="post-share-text">', '<article><section id="menu-planning">'):
+        assert main_text.main_text(f"<body>{start}<h2>Boiling</h2><p>{text}</p><p>{text * 4}</p>") == f"Boiling\n\n{text}\n\n{text * 4}"
+        assert main_text.main_text(f"<body>{start}<p>{text}</p>") == text
+    section = f"<article><p>{text * 3}</p><section id=menu-planning><h2>Plans</h2><p>{text * 3}</p></section><div class=share><p>Share this page</p></div><p>{text * 3}</p></article>"
+    assert main_text.main_text(section).count("\n\n") == 3 and "Share" not in main_text.main_text(section)
+    assert main_text.main_text("<div><h1>Weather words</h1><p>Rain</p><p>Soft snow</p><p>Hail</p><p>Fog</p></div>").split("\n\n") == ["Weather words", "Rain", "Soft snow", "Hail", "Fog"]
+    # Some page builders put a form around everything.
+    whole = "<p>" + "</p><p>".join([text * 3] * 4) + "</p>"
+    assert main_text.main_text(f"<form id=page><div>{whole}</div></form>").count(text) == 12
+
+
+def test_forms_sidebars_and_comments_go_however_long_they_are():
+    text = "Water boils at a lower temperature on high mountains."
+    for other in ("<form><p>{}</p></form>", "<div class=sidebar><p>{}</p><p>{}</p></div>", "<div id=comments><article><p>{}</p></article><article><p>{}</p></article></div>", "<div class='cookie-notice'><p>{}</p></div>"):
+        other = other.replace("{}", "We send you more of this every week if you tell us where you live. " * 4)
+        assert main_text.main_text(f"<body><article><h1>Heat</h1><p>{text * 6}</p>{other}<p>{text * 6}</p></article></body>") == f"Heat\n\n{text * 6}\n\n{text * 6}"
+
+
 def test_minimum_cut_has_the_lowest_price():
     rng = np.random.default_rng(0)
     for _ in range(50):
@@ -84,13 +104,11 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert all(found[i] == (0, i) for i, _ in odd[:-1]) and len(found) == 337
 
 
-def test_neighbours_match_a_full_search(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 64)
-    monkeypatch.setattr(vector_search, "WINDOW", 8)
+def test_neighbours_match_a_full_search(spark):
     rows, _, table = _vectors(spark)
     table = table.where("vec_id is not null")
     ids, x = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float)
-    found = vector_search.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=5).orderBy("query_id", "rank").collect()
+    found = vector_search.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=5, curves=2, window=8, complete=True).orderBy("query_id", "rank").collect()
     for q in ids[ids % 20 == 0]:
         scores = (x * x[ids == q]).sum(axis=1)
         order = [i for i in np.lexsort((ids, -scores)) if ids[i] != q][:5]
@@ -98,6 +116,18 @@ def test_neighbours_match_a_full_search(spark, monkeypatch):
     assert vector_search.nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_curves_find_most_neighbours_in_several_windows(spark):
+    x = np.random.default_rng(3).normal(size=(3000, 32)).astype("f4")
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>")
+    found = vector_search.nearest_neighbours(table, F.col("vec_id") % 50 == 0, k=10, window=256).collect()
+    right = 0
+    for q in range(0, 3000, 50):
+        scores = x.astype(float) @ x[q].astype(float)
+        scores[q] = -np.inf
+        right += len(set(np.argsort(-scores)[:10].tolist()) & {r.vec_id for r in found if r.query_id == q})
+    assert len(found) == 600 and right > 0.9 * 600
+
+
 def test_vectors_of_each_length_are_compared(spark):
     rows = [(i, [1.0, float(i), 0.5]) for i in range(6)] + [(10, [1.0, 2.0]), (11, [1.0, 2.0]), (12, [2.0, -1.0]), (0, [3.0, 3.0])]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
