@@ -41,13 +41,17 @@ def response_status(http_status: Column, body: Column) -> Column:
     """Outcome label of one response; the first matching rule wins.
 
     The body is read as the only element of an array, so text after the
-    object counts as an error, as do single quotes and raw control
-    characters.  The keys are NULL for a NULL body, text that is not JSON
-    (truncated files included) and JSON that is not an object.
+    object counts as an error, as do single quotes, raw control characters
+    and numbers like NaN.  A bracket in the body could close that array early,
+    so such a body must also read as the only member of an object.  The keys
+    are NULL for a NULL body, text that is not JSON (truncated files included)
+    and JSON that is not an object.
     """
-    strict = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false"}
+    strict = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string, string>>", strict)
-    keys = F.when(F.size(parsed) == 1, F.map_keys(F.get(parsed, 0)))
+    member = F.from_json(F.concat(F.lit('{"r":'), body, F.lit("}")), "map<string, string>", strict)
+    whole = ~F.contains(body, F.lit("]")) | (F.size(member) == 1)
+    keys = F.when((F.size(parsed) == 1) & whole, F.map_keys(F.get(parsed, 0)))
     rate_limited = F.array_contains(keys, RATE_LIMIT_KEYS[0]) | F.array_contains(keys, RATE_LIMIT_KEYS[1])
     return (
         F.when(http_status >= 400, F.lit(HTTP_ERROR))

@@ -294,3 +294,12 @@ def test_load_finishes_the_swap_of_one_that_died(spark, scratch_dir):
             shutil.rmtree(os.path.join(layout.bars, name))
     again = incremental_load(spark, payloads_df(spark, rows), root, "2024-04-05 00:00:00")
     assert sorted(tuple(r) for r in again.bars.drop("fetched_at").collect()) == exp
+
+
+def test_text_around_json_is_invalid(spark):
+    good = series_body("AAAA", {"2024-04-01": bar()})
+    wrong = [good + "]", good + "] any text", good + "]," + good, good + "}", "[" + good + "]", good + good, good + ",", good[:-1] + ', "x": NaN}', good[:-1] + ", 'x': 1}"]
+    right = [good, f" {good}\n", good[:-1] + ', "x": [1, {"y": "]"}]}', good[:-1] + ', "x": "]} text"}']
+    rows = _run([("AAAA", 200, b) for b in wrong + right])
+    found = {r.request_seq: r.status for r in ingest.payload_classify(payloads_df(spark, rows)).collect()}
+    assert [found[i + 1] for i in range(len(rows))] == ["invalid"] * len(wrong) + ["ok"] * len(right)
