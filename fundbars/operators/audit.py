@@ -37,15 +37,16 @@ def payload_status_counts(payloads: DataFrame) -> DataFrame:
 def late_landings(payloads: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
     """Responses that arrived after a response of a later run for the same fund.
 
-    For a response of run ``a`` landed at ``L`` this counts the distinct
-    later runs of its symbol that landed strictly before ``L``.  Instead of
-    pairing every response with every other of its fund, each fund's runs
-    are numbered in run order; a suffix minimum of landing times finds the
-    late responses, a sweep over landing times gives the last run position
-    landed before ``L``, and only the run positions in between are expanded
-    and checked, so the work follows how late files are.  The three scans
-    are blocked (:mod:`fundbars.functions.scans`), so the fund that appears
-    in every run is spread over many tasks.
+    For a response of run ``a`` landed at ``L`` this counts the later runs of
+    its symbol that landed strictly before ``L``.  A fund's runs are numbered
+    in run order, and a suffix minimum of landing times finds the late
+    responses.  The runs after a position are a union of at most one aligned
+    range of 1, 2, 4, ... runs each; in every such range a running count in
+    landing order tells how many landed before ``L``.  So n runs take about
+    n log n steps, however late they are, and only ranges that a late response
+    asks for are counted.  The scans are blocked
+    (:mod:`fundbars.functions.scans`), so the fund that appears in every run
+    is spread over many tasks.
     """
     req = payloads.select(*REQUEST_KEY, "symbol", "landed_at").dropDuplicates(REQUEST_KEY)
     runs = req.groupBy("symbol", "run_id").agg(F.min("landed_at").alias("m"))
@@ -58,32 +59,24 @@ def late_landings(payloads: DataFrame, rows_per_block: int = 1_000_000) -> DataF
     q = req.join(runs.select("symbol", "run_id", "pos", "later_min"), ["symbol", "run_id"])
     late = q.filter(F.col("later_min") < F.col("landed_at"))
 
-    # Sweep: for each late response, the highest run position landed strictly before it.
-    events = late.select(
-        "symbol", *REQUEST_KEY, F.col("landed_at").alias("t"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("p")
-    ).unionByName(
-        runs.select(
-            "symbol",
-            F.lit(None).cast("bigint").alias("run_id"),
-            F.lit(None).cast("int").alias("request_seq"),
-            F.col("m").alias("t"),
-            F.lit(1).alias("kind"),
-            F.col("pos").cast("long").alias("p"),
-        )
-    )
-    sweep = ["t", "kind"]
-    events = blocked_running(
-        with_order_blocks(events, sweep, blocks), ["symbol"], sweep, F.col("p"), "max", "hi", True, blocks
-    )
-    hi = events.filter(F.col("kind") == 0).select(*REQUEST_KEY, "hi")
-
-    cand = late.join(hi, REQUEST_KEY).withColumn(
-        "p", F.explode(F.sequence(F.col("pos") + 1, F.greatest(F.col("hi"), F.col("pos") + 1)))
-    )
-    checked = cand.join(
-        runs.select("symbol", F.col("pos").alias("p"), F.col("m").alias("pm")), ["symbol", "p"]
-    ).filter(F.col("pm") < F.col("landed_at"))
-    return checked.groupBy(*REQUEST_KEY, "symbol", "landed_at").agg(F.count("*").alias("later_runs_before"))
+    # Range r of level k holds the positions from r * 2**k on.  Those after p are the ranges
+    # that follow p's own wherever p lies in the first half of a pair of ranges.
+    pos = F.col("pos").cast("bigint")
+    levels = F.sequence(F.lit(0), F.lit(62))
+    second_half = F.explode(F.filter(levels, lambda k: F.call_function("getbit", pos, k) == 1)).alias("level")
+    first_half = F.explode(F.filter(levels, lambda k: F.call_function("getbit", pos, k) == 0)).alias("level")
+    range_of = F.call_function("shiftright", pos, F.col("level"))
+    counted = runs.select("symbol", "pos", F.col("m").alias("t"), second_half).withColumn("range", range_of)
+    asked = late.select("symbol", "pos", F.col("landed_at").alias("t"), *REQUEST_KEY, first_half).withColumn("range", range_of + 1)
+    key = ["symbol", "level", "range"]
+    counted = counted.join(asked.select(*key).distinct(), key, "left_semi").select(*key, "t", F.lit(1).alias("is_run"))
+    events = asked.select(*key, "t", F.lit(0).alias("is_run"), *REQUEST_KEY).unionByName(counted, allowMissingColumns=True)
+    # At the same time a response comes before the runs, which so don't count as earlier.
+    order = ["t", "is_run"]
+    placed = with_order_blocks(events, order, blocks)
+    found = blocked_running(placed, key, order, F.col("is_run"), "sum", "earlier", False, blocks).filter("is_run = 0")
+    sums = found.groupBy(*REQUEST_KEY).agg(F.sum("earlier").alias("later_runs_before"))
+    return late.join(sums, REQUEST_KEY).select(*REQUEST_KEY, "symbol", "landed_at", "later_runs_before")
 
 
 def bar_revision_audit(bars: DataFrame, payloads: DataFrame) -> DataFrame:
