@@ -18,7 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundbars.operators import audit, dimensions, ingest, models, quality, reports, serving
+from fundbars.operators import audit, dimensions, history, ingest, models, quality, reports, risk, serving
 from fundbars.plans import storage
 from fundbars.plans.batch_load import apply_load_batch
 from fundbars.plans.daily_run import daily_warehouse_run as _daily_run
@@ -161,6 +161,11 @@ def bar_revision_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.bar_revision_audit(t.price_bars, t.quote_payloads)
 
 
+def bar_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every set of prices that the source ever reported for a session, and the runs that did."""
+    return history.bar_version_history(_t(spark, root).quote_payloads)
+
+
 def load_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Per fund, landed sessions not yet stored and the newest landed and stored dates."""
     t = _t(spark, root)
@@ -193,6 +198,22 @@ def fund_seed_insert(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.fund_seed_insert(t.fund_versions, t.fund_snapshots)
 
 
+def unknown_fund_insert(spark: SparkSession, root: str) -> DataFrame:
+    """A placeholder version for every fund with bars but no dimension row.
+
+    The dimension with these rows is written to a new folder; the new rows are returned.
+    """
+    funds = storage.materialize(fund_seed_insert(spark, root), scratch(spark, "seeded_funds"))
+    new = storage.materialize(dimensions.placeholder_funds(_t(spark, root).price_bars, funds), scratch(spark, "unknown_funds"))
+    storage.materialize(funds.unionByName(new), scratch(spark, "fund_versions"))
+    return new
+
+
+def fund_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """The versions of each fund in order, with the attributes that changed at each step."""
+    return dimensions.dimension_history(_t(spark, root).fund_versions)
+
+
 def scd2_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each fund of the latest snapshot labelled new, changed or unchanged."""
     t = _t(spark, root)
@@ -296,6 +317,21 @@ def quarterly_benchmark_correlation(spark: SparkSession, root: str) -> DataFrame
     )
 
 
+def fund_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Each fund's deepest fall from an earlier closing high, with its dates and recovery."""
+    return risk.fund_drawdown(_t(spark, root).price_bars)
+
+
+def fund_correlation_matrix(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """How strongly every two current funds moved together over 90 days."""
+    return risk.fund_correlation_matrix(_fact(spark, root, LOAD_TIME), _t(spark, root).fund_versions, as_of)
+
+
+def fund_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of funds that move so closely together that one of each is enough."""
+    return risk.fund_groups(fund_correlation_matrix(spark, root), BENCHMARK)
+
+
 def olap_cube(spark: SparkSession, root: str) -> DataFrame:
     """All 16 groupings of symbol, category, year and quarter over current funds."""
     return reports.olap_cube(_fact(spark, root, LOAD_TIME), _t(spark, root).fund_versions)

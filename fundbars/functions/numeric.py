@@ -10,6 +10,8 @@ value across a rounding boundary.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,16 +78,19 @@ def guarded_pearson(x: Column, y: Column) -> Column:
     return F.when(varies, r)
 
 
-def correlation_label(r: Column) -> Column:
-    """Strength band of an unrounded correlation; NULL and zero fall in the last band.
+# Lower bounds and labels of correlation bands (Polish, as the dashboards show them:
+# very high, high, moderate, low; negative below them all).
+CORRELATION_BANDS = ((0.9, "Bardzo wysoka"), (0.7, "Wysoka"), (0.5, "Umiarkowana"), (0.0, "Niska"), (None, "Ujemna"))
+
+
+def correlation_label(r: Column, bands: Sequence[tuple[float | None, str]] = CORRELATION_BANDS) -> Column:
+    """Label of the highest band whose lower bound is below an unrounded correlation.
 
-    Band labels (Polish, as the dashboards show them): very high, high,
-    moderate, low, negative.
+    The band without a bound takes all that is left, NULL included.
     """
-    return (
-        F.when(r > 0.9, F.lit("Bardzo wysoka"))
-        .when(r > 0.7, F.lit("Wysoka"))
-        .when(r > 0.5, F.lit("Umiarkowana"))
-        .when(r > 0, F.lit("Niska"))
-        .otherwise(F.lit("Ujemna"))
-    )
+    bounded = sorted(((low, name) for low, name in bands if low is not None), reverse=True)
+    rest = next((name for low, name in bands if low is None), None)
+    label = F.when(F.lit(False), F.lit(rest))
+    for low, name in bounded:
+        label = label.when(r > low, F.lit(name))
+    return label.otherwise(F.lit(rest))

@@ -12,6 +12,7 @@ symbol replaces the month-by-month loop.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from fundbars.functions.clock import DateLike, date_lit
 from fundbars.functions.joins import small_side
-from fundbars.sources.schemas import TRACKED_ATTRIBUTES
+from fundbars.functions.ordering import with_positions
+from fundbars.sources.schemas import FUND_VERSION_DEFAULTS, TRACKED_ATTRIBUTES
 
 CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
@@ -203,21 +205,15 @@ def scd2_apply(fund_versions: DataFrame, snapshots: DataFrame) -> DataFrame:
     ).otherwise(F.lit("changed"))
     events = labelled.withColumn("change", change).filter(F.col("change") != "unchanged")
 
-    max_key = fund_versions.agg(F.coalesce(F.max("etf_key"), F.lit(0)).alias("max_key"))
-    # Opened versions are few (one per fund and change), so a global order is cheap.
-    numbered = events.withColumn("n", F.row_number().over(Window.orderBy("snapshot_date", "symbol")))
     next_change = F.lead("snapshot_date").over(Window.partitionBy("symbol").orderBy("snapshot_date"))
-    opened = (
-        numbered.crossJoin(F.broadcast(max_key))
-        .withColumn("valid_to", next_change)
-        .select(
-            (F.col("max_key") + F.col("n")).cast("bigint").alias("etf_key"),
-            "symbol",
-            *TRACKED_ATTRIBUTES,
-            F.col("snapshot_date").alias("valid_from"),
-            "valid_to",
-            F.col("valid_to").isNull().alias("is_current"),
-        )
+    opened = events.select("symbol", "snapshot_date", *TRACKED_ATTRIBUTES, next_change.alias("valid_to"))
+    opened = with_new_keys(opened, fund_versions, "etf_key", ["snapshot_date", "symbol"]).select(
+        "etf_key",
+        "symbol",
+        *TRACKED_ATTRIBUTES,
+        F.col("snapshot_date").alias("valid_from"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
     first_change = events.groupBy("symbol").agg(F.min("snapshot_date").alias("closed_on"))
@@ -244,12 +240,42 @@ def scd2_replay(fund_versions: DataFrame, snapshots: DataFrame) -> DataFrame:
     return scd2_apply(fund_versions, snapshots)
 
 
+def with_new_keys(new: DataFrame, existing: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Add ``key`` to new rows: the greatest existing key (0 without any) plus 1, 2, ... in ``order``."""
+    greatest = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_greatest"))
+    placed = with_positions(new, order, "_place").crossJoin(F.broadcast(greatest))
+    number = (F.col("_greatest") + F.col("_place") + 1).cast(existing.schema[key].dataType)
+    return placed.withColumn(key, number).drop("_greatest", "_place")
+
+
+def missing_rows(
+    existing: DataFrame,
+    seed: DataFrame,
+    natural_key: list[str],
+    surrogate_key: str | None = None,
+    order_by: list[str] | None = None,
+    defaults: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """The rows that :func:`insert_missing` adds, with the columns of ``existing``."""
+    new = seed.join(existing.select(*natural_key).distinct(), natural_key, "left_anti")
+    if surrogate_key is not None:
+        new = with_new_keys(new, existing, surrogate_key, [*(order_by or []), *natural_key])
+    given = defaults or {}
+    return new.select(
+        *(
+            F.col(c) if c in new.columns else F.lit(given.get(c)).cast(existing.schema[c].dataType).alias(c)
+            for c in existing.columns
+        )
+    )
+
+
 def insert_missing(
     existing: DataFrame,
     seed: DataFrame,
     natural_key: list[str],
     surrogate_key: str | None = None,
     order_by: list[str] | None = None,
+    defaults: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Insert seed rows whose natural key is absent; existing rows stay untouched.
 
@@ -257,21 +283,10 @@ def insert_missing(
     existing key plus one, in ``order_by`` order (a seed list's position
     column keeps its listed order; the natural key by default), so reruns
     assign the same keys and a second run inserts nothing.  Columns missing
-    from ``seed`` (other than the surrogate key) are filled with NULL.
+    from ``seed`` (other than the surrogate key) take their value in
+    ``defaults``, or else NULL; a NULL that the seed gives stays.
     """
-    cols = existing.columns
-    new = seed.join(existing.select(*natural_key).distinct(), natural_key, "left_anti")
-    if surrogate_key is not None:
-        max_key = existing.agg(F.coalesce(F.max(surrogate_key), F.lit(0)).alias("_max_key"))
-        order = [*(order_by or []), *natural_key]
-        # New seed rows are few (a seed list or newly listed funds): one ordered window is cheap.
-        new = (
-            new.withColumn("_n", F.row_number().over(Window.orderBy(*order)))
-            .crossJoin(F.broadcast(max_key))
-            .withColumn(surrogate_key, (F.col("_max_key") + F.col("_n")).cast(existing.schema[surrogate_key].dataType))
-        )
-    filled = [F.col(c) if c in new.columns else F.lit(None).cast(existing.schema[c].dataType).alias(c) for c in cols]
-    return existing.unionByName(new.select(*filled))
+    return existing.unionByName(missing_rows(existing, seed, natural_key, surrogate_key, order_by, defaults))
 
 
 def fund_seed_insert(fund_versions: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -290,7 +305,39 @@ def fund_seed_insert(fund_versions: DataFrame, snapshots: DataFrame) -> DataFram
         F.col("s.snapshot_date").alias("valid_from"),
         F.lit(True).alias("is_current"),
     )
-    return insert_missing(fund_versions.select(*DIMENSION_COLUMNS), seeds, ["symbol"], "etf_key")
+    return insert_missing(fund_versions.select(*DIMENSION_COLUMNS), seeds, ["symbol"], "etf_key", defaults=FUND_VERSION_DEFAULTS)
+
+
+def placeholder_funds(bars: DataFrame, fund_versions: DataFrame, category: str = "Unknown") -> DataFrame:
+    """A new version for each fund that has bars but no dimension row, current or not.
+
+    It is valid from the fund's first bar, named after its symbol, and takes the
+    table's defaults for what isn't known; appended to the dimension, it lets the
+    fund's bars reach the fact.
+    """
+    seeds = bars.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.min("price_date").alias("valid_from"))
+    seeds = seeds.select("symbol", F.col("symbol").alias("etf_name"), F.lit(category).alias("category"), "valid_from")
+    return missing_rows(fund_versions.select(*DIMENSION_COLUMNS), seeds, ["symbol"], "etf_key", defaults=FUND_VERSION_DEFAULTS)
+
+
+def dimension_history(fund_versions: DataFrame) -> DataFrame:
+    """Every stored version of a fund in order of its start, with the attributes that changed.
+
+    ``changed`` joins the names of the attributes that differ from the version
+    before by a comma; it is empty if none does, and NULL for a fund's first version.
+    """
+    order = Window.partitionBy("symbol").orderBy("valid_from", "etf_key")
+    differs = [F.when(~F.col(a).eqNullSafe(F.lag(a).over(order)), F.lit(a)) for a in TRACKED_ATTRIBUTES]
+    number = F.row_number().over(order)
+    return fund_versions.select(
+        "symbol",
+        number.cast("int").alias("version_no"),
+        "etf_key",
+        "valid_from",
+        "valid_to",
+        "is_current",
+        F.when(number > 1, F.concat_ws(",", *differs)).alias("changed"),
+    )
 
 
 def holds(date_col: Column, valid_from: Column, valid_to: Column) -> Column:

@@ -14,12 +14,15 @@ row per session in the lookback and is broadcast after a size check.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundbars.functions.clock import DateLike, date_lit
 from fundbars.functions.joins import small_side
 from fundbars.functions.numeric import (
+    CORRELATION_BANDS,
     PCT,
     correlation_label,
     exact_long_mean,
@@ -31,6 +34,8 @@ from fundbars.functions.numeric import (
 )
 from fundbars.operators.dimensions import date_key, date_of_key, is_current, month_of
 
+Bands = Sequence[tuple[float | None, str]]
+
 # Label of a rolled-up cube dimension ("all").
 ALL_LABEL = "(wszystkie)"
 CUBE_DIMENSIONS = ["symbol", "category", "year", "quarter"]
@@ -214,9 +219,10 @@ def benchmark_correlation(
     as_of: DateLike = None,
     days: int = 90,
     benchmark: str = "BMX",
+    bands: Bands = CORRELATION_BANDS,
 ) -> DataFrame:
     """Per current non-benchmark fund over the last ``days`` days: pairs with the benchmark,
-    Pearson r of daily change %, mean and deviation of the fund's change %, strength label."""
+    Pearson r of daily change %, mean and deviation of the fund's change %, label of its band."""
     start = F.date_sub(date_lit(as_of), days)
     d = described_fact(since(fact, start), fund_versions, current_only=True)
     pairs = _benchmark_pairs(d, benchmark)
@@ -232,11 +238,13 @@ def benchmark_correlation(
         round_stat(F.col("r")).alias("correlation_vs_spy"),
         "avg_daily_return",
         round_stat(F.col("sd")).alias("return_stddev"),
-        correlation_label(F.col("r")).alias("correlation_label"),
+        correlation_label(F.col("r"), bands).alias("correlation_label"),
     )
 
 
-def quarterly_benchmark_correlation(fact: DataFrame, fund_versions: DataFrame, benchmark: str = "BMX") -> DataFrame:
+def quarterly_benchmark_correlation(
+    fact: DataFrame, fund_versions: DataFrame, benchmark: str = "BMX", bands: Bands = CORRELATION_BANDS
+) -> DataFrame:
     """Pearson r of each fund's daily change % with the benchmark's, per calendar quarter."""
     d = described_fact(fact, fund_versions, current_only=True)
     pairs = _benchmark_pairs(d, benchmark).withColumn("full_date", date_of_key(F.col("date_key")))
@@ -251,7 +259,7 @@ def quarterly_benchmark_correlation(fact: DataFrame, fund_versions: DataFrame, b
         "symbol",
         "observations",
         round_stat(F.col("r")).alias("correlation"),
-        correlation_label(F.col("r")).alias("correlation_label"),
+        correlation_label(F.col("r"), bands).alias("correlation_label"),
     )
 
 

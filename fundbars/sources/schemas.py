@@ -91,3 +91,6 @@ SCHEMAS = {
 
 # Fund attributes that the versioned dimension tracks.
 TRACKED_ATTRIBUTES = ("etf_name", "category", "index_tracked", "currency")
+
+# What a fund version holds in columns that its source leaves out.
+FUND_VERSION_DEFAULTS = {"currency": "USD", "is_current": True}
