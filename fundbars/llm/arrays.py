@@ -106,3 +106,19 @@ class Words:
         np.cumsum(self.hash * powers(_SEQUENCE_BASE, n), out=sums[1:])
         inverse = np.uint64(pow(int(_SEQUENCE_BASE), -1, 1 << 64))
         return mix((sums[length:] - sums[:-length]) * powers(inverse, n)[: n - length + 1])
+
+
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Integers as differences, their bytes sorted by significance and compressed."""
+    steps = np.diff(numbers.astype("<i8"), prepend=0)
+    # The sign goes to the lowest bit, so small steps back are small numbers too.
+    planes = ((steps << 1) ^ (steps >> 63)).view(np.uint8).reshape(-1, 8).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def expand(squeezed: bytes) -> np.ndarray:
+    """The integers that were squeezed."""
+    n = int.from_bytes(squeezed[:8], "little")
+    planes = np.frombuffer(pa.decompress(squeezed[8:], 8 * n, codec="zstd", asbytes=True), np.uint8)
+    steps = np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
+    return np.cumsum((steps >> np.uint64(1)).astype(np.int64) ^ -(steps & np.uint64(1)).astype(np.int64))

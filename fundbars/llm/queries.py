@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundbars.llm import language_id, main_text, near_duplicates, packing, pair_index_bpe, repeated_passages, token_store, url_filter, vector_duplicates, vector_search
+from fundbars.llm import language_id, main_text, near_duplicates, packing, pair_index_bpe, repeated_passages, source_divergence, suffix_tree, token_store, url_filter, vector_duplicates, vector_search, whitening
 from fundbars.session import checkpoint_dir
 
 #: Ids of the byte-level and of the lower-casing word vocabulary.
@@ -97,3 +97,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = main_text.extract_main_text(_table(spark, folder, "pages"))
     return found.select("row.page_id", "row.url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document's text is to a model of the four fifths that aren't held out."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    found = suffix_tree.score_documents(documents, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest components of every embedding, uncorrelated and of unit variance."""
+    return whitening.whiten_vectors(_table(spark, folder, "embeddings"), components=16)
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ, and which of its terms each source overuses."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"), min_texts=30, prior=5, top=50)

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundbars.llm.arrays import Words, text_chunks
+from fundbars.llm.arrays import Words, expand, squeeze, text_chunks
 
 #: Words whose hashes a task gathers before it sends them off.
 CHUNK_WORDS = 1_000_000
@@ -48,21 +48,6 @@ _SENT_DDL = "bucket int, chunk bigint, values binary, asking binary, items binar
 _RUNS_DDL = "key bigint, firsts array<int>, lengths array<int>"
 
 
-def _squeeze(numbers: np.ndarray) -> bytes:
-    """Integers as differences, their bytes sorted by significance and compressed."""
-    steps = np.diff(numbers.astype("<i8"), prepend=0)
-    # The sign goes to the lowest bit, so small steps back are small numbers too.
-    planes = ((steps << 1) ^ (steps >> 63)).view(np.uint8).reshape(-1, 8).T
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def _expand(squeezed: bytes) -> np.ndarray:
-    n = int.from_bytes(squeezed[:8], "little")
-    planes = np.frombuffer(pa.decompress(squeezed[8:], 8 * n, codec="zstd", asbytes=True), np.uint8)
-    steps = np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
-    return np.cumsum((steps >> np.uint64(1)).astype(np.int64) ^ -(steps & np.uint64(1)).astype(np.int64))
-
-
 class _Chunk:
     """Items (places in documents) with a hash each, and further hashes to compare them with."""
 
@@ -97,8 +82,8 @@ class _Chunk:
             if high > low:
                 mine = item[order[low:high]]
                 asking = np.flatnonzero(mine >= 0)
-                rows.append({"bucket": b, "chunk": number, "values": _squeeze(values[order[low:high]] // np.uint64(buckets)), "asking": _squeeze(asking), "items": _squeeze(mine[asking])})
-        about = {"keys": self.keys, "counts": _squeeze(np.concatenate(self.counts)), "places": _squeeze(np.concatenate(self.places)), "known": np.packbits(known).tobytes()}
+                rows.append({"bucket": b, "chunk": number, "values": squeeze(values[order[low:high]] // np.uint64(buckets)), "asking": squeeze(asking), "items": squeeze(mine[asking])})
+        about = {"keys": self.keys, "counts": squeeze(np.concatenate(self.counts)), "places": squeeze(np.concatenate(self.places)), "known": np.packbits(known).tobytes()}
         rows.append({"bucket": number % buckets, "chunk": number} | about)
         return pa.RecordBatch.from_pylist(rows, _SENT)
 
@@ -110,10 +95,10 @@ def _contained(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 def _answer(table: pa.Table) -> pa.Table:
     """For one bucket: the items whose hash another chunk has too."""
-    rows = [(row, _expand(row["values"])) for row in table.select(["values", "asking", "items"]).to_pylist() if row["values"] is not None]
+    rows = [(row, expand(row["values"])) for row in table.select(["values", "asking", "items"]).to_pylist() if row["values"] is not None]
     values = np.sort(np.concatenate([v for _, v in rows])) if rows else np.empty(0, np.int64)
     shared = values[1:][values[1:] == values[:-1]]
-    found = iter([_squeeze(_expand(row["items"])[_contained(v[_expand(row["asking"])], shared)]) for row, v in rows])
+    found = iter([squeeze(expand(row["items"])[_contained(v[expand(row["asking"])], shared)]) for row, v in rows])
     items = pa.array([None if x is None else next(found) for x in table.column("values").to_pylist()], pa.binary())
     return table.select(["chunk", "keys", "counts", "places", "known"]).append_column("items", items)
 
@@ -122,12 +107,12 @@ def _gather(table: pa.Table) -> pa.Table:
     """For one chunk: the places of repeated items in each document, as runs of consecutive ones."""
     rows = table.to_pylist()
     about = next(row for row in rows if row["keys"] is not None)
-    places = _expand(about["places"])
+    places = expand(about["places"])
     hit = np.unpackbits(np.frombuffer(about["known"], np.uint8), count=len(places)).astype(bool)
     for row in rows:
         if row["items"] is not None:
-            hit[_expand(row["items"])] = True
-    document = np.repeat(np.arange(len(about["keys"])), _expand(about["counts"]))[hit]
+            hit[expand(row["items"])] = True
+    document = np.repeat(np.arange(len(about["keys"])), expand(about["counts"]))[hit]
     places = places[hit]
     begins = np.flatnonzero(np.append(True, (np.diff(document) != 0) | (np.diff(places) != 1))[: len(places)])
     lengths = np.diff(np.append(begins, len(places)))
