@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from fundbars.llm.arrays import expand, squeeze
 
 
-def chunk_totals(chunks: DataFrame, keys: Callable[[dict], tuple[np.ndarray, np.ndarray]], buckets: int, low_bits: int = 0) -> DataFrame:
-    """``chunk``, ``totals`` and ``found`` for every row of ``chunks``.
+def chunk_totals(chunks: DataFrame, keys: Callable[[dict], tuple[np.ndarray, np.ndarray]], buckets: int, name: str) -> DataFrame:
+    """``chunk`` and ``name`` for every row of ``chunks``, with ``found``.
 
     ``keys`` maps a row, a dict with at least ``chunk``, to its distinct unsigned 64-bit
-    keys in ascending order and a whole number for each.  :func:`read_totals` turns
-    ``totals`` into the sums of these numbers over all chunks, in the order of the keys.
-    The sum of ``found`` over all rows is the number of distinct keys whose lowest two
-    bits are ``low_bits`` and whose total is above zero.
+    keys in ascending order and a whole number for each.  :func:`read_totals` turns the
+    column ``name`` into the sums of these numbers over all chunks, in the order of the
+    keys.  The sum of ``found`` over all rows is the number of distinct keys below 2**63
+    with a total above zero.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,14 +52,14 @@ def chunk_totals(chunks: DataFrame, keys: Callable[[dict], tuple[np.ndarray, np.
         totals = np.bincount(place, values, minlength=len(distinct)).astype(np.int64)
         cuts = np.cumsum([len(x) for x in asked])[:-1]
         found = np.zeros(len(asked), np.int64)
-        found[0] = np.count_nonzero((totals > 0) & (distinct & 3 == low_bits))
+        found[0] = np.count_nonzero((totals > 0) & (distinct >= 0))
         told = [squeeze(x) for x in np.split(totals[place], cuts)]
         return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"), "told": pa.array(told, pa.binary()), "found": found})
 
     sent = chunks.mapInArrow(send, "bucket int, chunk bigint, keys binary, added binary")
     told = sent.groupBy("bucket").applyInArrow(answer, "chunk bigint, bucket int, told binary, found bigint")
-    gathered = told.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "told"))).alias("totals"), F.sum("found").alias("found"))
-    return gathered.select("chunk", F.col("totals.told").alias("totals"), "found")
+    gathered = told.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "told"))).alias("told"), F.sum("found").alias("found"))
+    return gathered.select("chunk", F.col("told.told").alias(name), "found")
 
 
 def read_totals(totals: list[bytes] | None) -> np.ndarray:

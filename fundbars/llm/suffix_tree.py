@@ -2,20 +2,21 @@
 
 The tree's states are contexts of no, one or two words before the next one.
 
-1. *Counts.*  Every word, and every word together with one and two words before it, is
-   counted over all training texts.
-2. *Divergence test.*  A context stays a state if it predicts its next words better than
-   the context without its first word does: the gain in log-likelihood over all places
-   where it stands, each judged without its own count, must pass a threshold.  A
-   context that only repeats its shorter form, or stands once, is dropped.
+1. *Counts.*  Every word, and every word after one and after two others, is counted over
+   all training texts.
+2. *Divergence test.*  A context that stands in the training texts at least ``min_count``
+   times stays a state if it predicts its next words better than the context without its
+   first word does: the gain in log-likelihood over all its places, each judged without
+   its own count, must pass ``min_gain``.
 3. *Smoothing.*  A state's next-word distribution is its counts plus those of the
    shorter context's distribution, weighted by ``priors``.  The empty context has add-half
    estimates, with one share for all unknown words.
 4. *Scoring.*  Each word is scored by the longest context before it that is a state.
 
-Texts are cut into words once.  Their hashes stay in chunks of documents, which ask for
+Texts are cut into words once.  Their hashes travel in chunks of documents, which ask for
 the totals of their own contexts only (:mod:`fundbars.llm.chunk_totals`), so no task and
-no driver holds the model, which grows with the corpus.
+no driver holds the model, which grows with the corpus.  All steps read one shuffle of
+the chunks.
 
 Words are runs of characters other than space and 0x09-0x0D, A-Z count as small, and
 every text ends with one more token.  Defined results: a null text is empty; without
@@ -36,20 +37,25 @@ from pyspark.sql import types as T
 
 from fundbars.llm.arrays import Words, expand, mix, squeeze, text_chunks
 from fundbars.llm.chunk_totals import chunk_totals, read_totals
-from fundbars.session import checkpoint_dir
 
 #: Weight of the shorter context's estimate, for contexts of one and of two words.
 PRIORS = (1000.0, 50.0)
-#: Gain in log-likelihood (natural logarithm) from which on a context is a state.
+#: How often a context stands in the training texts, and its gain in log-likelihood
+#: (natural logarithm), from which on it is a state.
+MIN_COUNT = 8
 MIN_GAIN = 3.0
-#: Tokens of a bucket in which totals are formed.
-BUCKET_TOKENS = 1_500_000
+#: Bytes of text whose totals one bucket forms, and whose chunks one task reads.
+BUCKET_BYTES = 10_000_000
+TASK_BYTES = 32_000_000
 
 _END = np.uint64(0x452821E638D01377)
 _START = np.uint64(0xBE5466CF34E90C6C)
 _TURN = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(1 << 63)
+#: Keys above all others, under which chunks add up sizes of the whole corpus.
+_SIZES = np.array([(1 << 64) - 3, (1 << 64) - 1], np.uint64)
 #: Gains are summed as whole numbers of this size.
-_GAIN_UNIT = 1e-3
+_GAIN_UNIT = 1e-2
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,24 +67,32 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return tokens, counts + 1
 
 
-class _Places:
-    """For each token of a chunk the key of itself, of it after one word, and of it after two.
+class _Chunk:
+    """The tokens of some documents and what is known of them so far.
 
-    The lowest two bits of a key tell how many words come first.  A token's context of
-    one word is the token before it, and one of two words that token after its own first
-    word, so contexts need no keys of their own but at the start of a text.
+    ``keys[n]`` names each token after n others.  A token's context of one word is the
+    token before it, and one of two words that token after its own first word, so
+    contexts need no keys of their own but at the start of a text.
+
+    A single word's key has 63 bits, so its count is exact.  Others have ``key_bits``,
+    enough for one in a million to be taken for another.
     """
 
-    def __init__(self, row: dict):
-        words, index = expand(row["words"]).view(np.uint64), expand(row["tokens"])
+    def __init__(self, row: dict, model: dict):
+        self.row, self.model = row, model
+        words, index = expand(row["words"]).view(np.uint64), np.diff(expand(row["tokens"]), prepend=0)
         self.counts = expand(row["counts"])
+        self.starts = np.cumsum(self.counts) - self.counts
         self.training = np.repeat(np.unpackbits(np.frombuffer(row["training"], np.uint8), count=len(self.counts)).astype(bool), self.counts)
         token = words[index]
-        self.starts = np.cumsum(self.counts) - self.counts
         one = self.shifted(token, _START)
         pair = mix(token * _TURN + one)
-        spans = token, pair, mix(pair * _TURN + self.shifted(one, _END))
-        self.keys = [(x & ~np.uint64(3)) | np.uint64(n) for n, x in enumerate(spans)]
+        triple = mix(pair * _TURN + self.shifted(one, _END))
+        self.keys = [token >> np.uint64(1), self._short(pair), self._short(triple)]
+
+    def _short(self, x: np.ndarray) -> np.ndarray:
+        low = np.uint64(63 - self.model["key_bits"])
+        return (x >> np.uint64(1) >> low << low) | _HALF
 
     def shifted(self, of_tokens: np.ndarray, at_start: np.uint64 | int) -> np.ndarray:
         """What the token before each one has, and ``at_start`` for the first of a text."""
@@ -86,34 +100,76 @@ class _Places:
         before[self.starts] = at_start
         return before
 
-    def contexts(self) -> list[np.ndarray]:
-        """Keys of each token's context of one and of two words."""
-        return [self.shifted(x, start | np.uint64(3)) for x, start in zip(self.keys, (_START, _TURN), strict=False)]
-
-    def asked(self) -> tuple[np.ndarray, list[np.ndarray]]:
-        """All distinct keys, and the place of each token's keys among them."""
-        distinct, place = np.unique(np.concatenate(self.keys), return_inverse=True)
-        return distinct, np.split(place, 3)
-
-
-class _Counted:
-    """Training counts for every token of a chunk: of its keys ``n`` and of their contexts ``of``."""
-
-    def __init__(self, row: dict, texts: int, tokens: int, known: int, priors: tuple[float, float]):
-        self.places = _Places(row)
-        totals = read_totals(row["totals"]).astype(float)
-        self.n = [totals[p] for p in self.places.asked()[1]]
-        self.of = [self.places.shifted(n, texts) for n in self.n[:2]]
-        self.tokens, self.known, self.priors = tokens, known, priors
+    def _distinct(self, keys: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+        found, place = np.unique(np.concatenate(keys), return_inverse=True)
+        return found, np.split(place, np.cumsum([len(k) for k in keys])[:-1])
+
+    def words_and_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Counts in this chunk; with them the sizes of the training texts."""
+        keys, places = self._distinct(self.keys[:2])
+        n = np.bincount(np.concatenate([p[self.training] for p in places]), minlength=len(keys))
+        return np.append(keys, _SIZES), np.append(n, [self.row["tokens_here"], self.row["texts_here"]])
+
+    def count_short(self) -> None:
+        """Read the counts of words and pairs, ``n``, and of all contexts, ``of``."""
+        totals = read_totals(self.row["short"])
+        self.n_training, texts = totals[-2:].tolist()
+        self.n = [totals[p].astype(float) for p in self._distinct(self.keys[:2])[1]]
+        self.of = [self.shifted(n, texts) for n in self.n]
+        self.often = [of >= self.model["min_count"] for of in self.of]
+
+    def triples(self) -> tuple[np.ndarray, np.ndarray]:
+        """Those whose context can be a state, and the number of distinct words."""
+        self.count_short()
+        keys, (place,) = self._distinct([self.keys[2][self.often[1]]])
+        n = np.bincount(place[self.training[self.often[1]]], minlength=len(keys))
+        return np.append(keys, _SIZES[1]), np.append(n, self.row["found"])
+
+    def count_long(self) -> None:
+        self.count_short()
+        n, totals = np.zeros(len(self.training)), read_totals(self.row["long"])
+        self.known = int(totals[-1])
+        n[self.often[1]] = totals[self._distinct([self.keys[2][self.often[1]]])[1][0]]
+        self.n.append(n)
 
     def estimates(self, without: bool = False) -> list[np.ndarray]:
         """Each token's probability after no, one and two words; ``without`` leaves one count of its own out."""
         less = 1.0 if without else 0.0
-        found = [(np.maximum(self.n[0] - less, 0) + 0.5) / (self.tokens + 0.5 * (self.known + 1))]
-        for n, of, prior in zip(self.n[1:], self.of, self.priors, strict=True):
+        found = [(np.maximum(self.n[0] - less, 0) + 0.5) / (self.n_training + 0.5 * (self.known + 1))]
+        for n, of, prior in zip(self.n[1:], self.of, self.model["priors"], strict=True):
             found.append((np.maximum(n - less, 0) + prior * found[-1]) / (np.maximum(of - less, 0) + prior))
         return found
 
+    def contexts(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Distinct contexts that can be states, and for either length the places of those before a token."""
+        starts = _START | _HALF, _TURN | _HALF
+        keys = [self._short(self.shifted(k, s) << np.uint64(n == 0))[o] for n, (k, s, o) in enumerate(zip(self.keys, starts, self.often, strict=False))]
+        # The two lengths differ in the lowest bit that counts.
+        low = np.uint64(1 << 63 - self.model["key_bits"])
+        return self._distinct([keys[0] | low, keys[1] & ~low])
+
+    def gains(self) -> tuple[np.ndarray, np.ndarray]:
+        self.count_long()
+        keys, places = self.contexts()
+        logs = np.log(self.estimates(without=True))
+        total = np.zeros(len(keys))
+        for length, (often, place) in enumerate(zip(self.often, places, strict=True)):
+            gain = np.where(self.training, logs[length + 1] - logs[length], 0)[often]
+            total += np.bincount(place, gain, minlength=len(keys))
+        return keys, np.rint(total / _GAIN_UNIT).astype(np.int64)
+
+    def scores(self) -> list[np.ndarray]:
+        """Known tokens, base score and score of each document."""
+        self.count_long()
+        gained = read_totals(self.row["gains"]) * _GAIN_UNIT
+        logs = np.log10(self.estimates())
+        best = logs[0].copy()
+        for log, often, place in zip(logs[1:], self.often, self.contexts()[1], strict=True):
+            state = np.zeros(len(often), bool)
+            state[often] = gained[place] > self.model["min_gain"]
+            best[state] = log[state]
+        return [np.add.reduceat(x, self.starts) for x in ((self.n[0] > 0).astype(np.int64), logs[0], best)]
+
 
 def _chunks(documents: DataFrame) -> DataFrame:
     """One row for some documents each, from rows of doc_id, training and text."""
@@ -123,22 +179,27 @@ def _chunks(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column(2)):
                 tokens, counts = _tokens(data, offsets)
-                words, index = np.unique(tokens, return_inverse=True)
+                words, index, times = np.unique(tokens, return_inverse=True, return_counts=True)
+                order = np.argsort(-times, kind="stable")
+                rank = np.empty(len(order), np.int64)
+                rank[order] = np.arange(len(order))
                 training = np.array(batch.column(1).slice(row, len(counts)).to_pylist(), bool)
-                sizes = [len(tokens), int(counts[training].sum()), int(training.sum())]
-                about = [squeeze(words.view(np.int64)), squeeze(index), squeeze(counts), np.packbits(training).tobytes()]
+                # Squeezing keeps differences, so of these sums it keeps the small numbers of frequent words.
+                about = [squeeze(words[order].view(np.int64)), squeeze(np.cumsum(rank[index])), squeeze(counts), np.packbits(training).tobytes()]
                 ids = pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), batch.column(0).slice(row, len(counts)))
+                sizes = [int(counts[training].sum()), int(training.sum())]
                 yield pa.RecordBatch.from_arrays([pa.array([number]), ids, *(pa.array([x], pa.binary()) for x in about), *(pa.array([x]) for x in sizes)], names)
                 number += 1
 
     id_type = documents.schema["doc_id"].dataType
-    names = ["chunk", "doc_ids", "words", "tokens", "counts", "training", "n_tokens", "n_training", "n_texts"]
-    types = [T.LongType(), T.ArrayType(id_type), *[T.BinaryType()] * 4, *[T.LongType()] * 3]
+    names = ["chunk", "doc_ids", "words", "tokens", "counts", "training", "tokens_here", "texts_here"]
+    types = [T.LongType(), T.ArrayType(id_type), *[T.BinaryType()] * 4, *[T.LongType()] * 2]
     return documents.mapInArrow(cut, T.StructType([T.StructField(n, t) for n, t in zip(names, types, strict=True)]))
 
 
 def score_documents(
-    documents: DataFrame, is_training: Column, doc_id: str = "doc_id", text: str = "text", priors: tuple[float, float] = PRIORS, min_gain: float = MIN_GAIN
+    documents: DataFrame, is_training: Column, doc_id: str = "doc_id", text: str = "text",
+    priors: tuple[float, float] = PRIORS, min_count: int = MIN_COUNT, min_gain: float = MIN_GAIN,
 ) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -146,59 +207,29 @@ def score_documents(
     logarithm of the text's probability; ``base_score`` is that of the empty context alone,
     and ``n_known`` counts the tokens that stand in a training text.
     """
-    checkpoint_dir(documents.sparkSession)
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(is_training, F.lit(False)).alias("training"), F.col(text).alias("text"))
-    chunks = _chunks(rows).checkpoint()
-    size = chunks.agg(F.sum("n_tokens").alias("all"), F.sum("n_training").alias("training"), F.sum("n_texts").alias("texts")).first()
-    texts, tokens = size.texts or 0, size.training or 0
-    buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-(size.all or 0) // BUCKET_TOKENS))
-    held = ["chunk", "words", "tokens", "counts", "training"]
-
-    def seen(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        places = _Places(row)
-        keys, at = places.asked()
-        return keys, np.bincount(np.concatenate([p[places.training] for p in at]), minlength=len(keys))
-
-    totals = chunk_totals(chunks.select(held), seen, buckets).checkpoint()
-    known = totals.agg(F.sum("found")).first()[0] or 0
-    counted = chunks.select(held).join(totals.drop("found"), "chunk")
-
-    def states(row: dict) -> tuple[_Counted, np.ndarray, list[np.ndarray], list[np.ndarray]]:
-        """Counts of a chunk, the distinct contexts that can be states, and for either length which tokens follow one and its place."""
-        found = _Counted(row, texts, tokens, known, priors)
-        # A context that stands once has nothing to predict its next word from.
-        often = [of > 1 for of in found.of]
-        keys, place = np.unique(np.concatenate([c[o] for c, o in zip(found.places.contexts(), often, strict=True)]), return_inverse=True)
-        return found, keys, often, np.split(place, [np.count_nonzero(often[0])])
-
-    def gains(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        found, keys, often, places = states(row)
-        logs = np.log(found.estimates(without=True))
-        total = np.zeros(len(keys))
-        for length, (o, place) in enumerate(zip(often, places, strict=True)):
-            gain = np.where(found.places.training, logs[length + 1] - logs[length], 0)[o]
-            total += np.bincount(place, gain, minlength=len(keys))
-        return keys, np.rint(total / _GAIN_UNIT).astype(np.int64)
-
-    judged = chunk_totals(counted, gains, buckets).select("chunk", F.col("totals").alias("gains"))
-    ready = chunks.join(totals.drop("found"), "chunk").join(judged, "chunk", "left")
+    size = rows.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    least = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets, tasks = max(least, -(-size // BUCKET_BYTES)), max(least, -(-size // TASK_BYTES))
+    model = {"priors": priors, "min_count": max(min_count, 2), "min_gain": min_gain, "key_bits": min(62, max(1, size).bit_length() + 20)}
+
+    # Joins would put this filter below the shuffle; here all readers have it and share one shuffle.
+    chunks = _chunks(rows).where("chunk is not null").repartition(tasks, "chunk")
+    short = chunk_totals(chunks, lambda row: _Chunk(row, model).words_and_pairs(), buckets, "short")
+    counted = chunks.join(short, "chunk")
+    long = chunk_totals(counted, lambda row: _Chunk(row, model).triples(), buckets, "long")
+    counted = counted.join(long.drop("found"), "chunk")
+    gains = chunk_totals(counted, lambda row: _Chunk(row, model).gains(), buckets, "gains")
+    ready = counted.join(gains.drop("found"), "chunk", "left")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
-                row = {n: batch.column(n)[k].as_py() for n in (*held, "totals", "gains")}
-                found, _, often, places = states(row)
-                gained = read_totals(row["gains"]) * _GAIN_UNIT
-                logs = np.log10(found.estimates())
-                best = logs[0].copy()
-                for log, o, place in zip(logs[1:], often, places, strict=True):
-                    state = np.zeros(len(o), bool)
-                    state[o] = gained[place] > min_gain
-                    best[state] = log[state]
-                counts = found.places.counts
-                sums = [np.add.reduceat(x, found.places.starts) for x in ((found.n[0] > 0).astype(np.int64), logs[0], best)]
-                ids = batch.column("doc_ids")[k].values
-                yield pa.RecordBatch.from_arrays([ids, pa.array(counts), pa.array(sums[0]), pa.array(np.full(len(counts), tokens)), *map(pa.array, sums[1:])], names)
+                row = {n: batch.column(n)[k].as_py() for n in batch.schema.names if n != "doc_ids"}
+                chunk = _Chunk(row, model)
+                known, base, best = chunk.scores()
+                learned = np.full(len(known), chunk.n_training)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_ids")[k].values, *map(pa.array, (chunk.counts, known, learned, base, best))], names)
 
     names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     types = [rows.schema["doc_id"].dataType, T.LongType(), T.LongType(), T.LongType(), T.DoubleType(), T.DoubleType()]

@@ -14,7 +14,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SMALL = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def _model(rows, training, priors, min_gain):
+def _model(rows, training, priors, min_count, min_gain):
     """(n_tokens, n_known, N, base, score) of each text, one token after the other."""
     tokens = [[*WORD.findall((t or "").translate(SMALL)), None] for _, t in rows]
     places = [[(w, *([*reversed(line[:i]), "<s>", "<s>"][:2])) for i, w in enumerate(line)] for line in tokens]
@@ -34,7 +34,7 @@ def _model(rows, training, priors, min_gain):
         e = estimates(p, 1)
         for k in (1, 2):
             gain[p[1 : k + 1]] += math.log(e[k] / e[k - 1])
-    states = {s for s, g in gain.items() if g > min_gain}
+    states = {s for s, g in gain.items() if g > min_gain and of[len(s)][s] >= min_count}
     out = []
     for line in places:
         e = [estimates(p) for p in line]
@@ -45,9 +45,9 @@ def _model(rows, training, priors, min_gain):
 
 def test_scores_equal_a_walk_through_the_tree(spark):
     rows = [(i, f"{prose(i % 25, 30)} The river stone {prose(i, 10)}") for i in range(60)] + [(100 + i, t) for i, t in enumerate(ODD_TEXTS)] + [(7, "twice"), (7, "twice")]
-    expected, states = _model(rows, [i % 3 != 0 for i, _ in rows], (20.0, 5.0), 1.0)
+    expected, states = _model(rows, [i % 3 != 0 for i, _ in rows], (20.0, 5.0), 3, 1.0)
     assert {len(s) for s in states} == {1, 2}
-    found = suffix_tree.score_documents(documents(spark, rows), F.col("doc_id") % 3 != 0, priors=(20.0, 5.0), min_gain=1.0).collect()
+    found = suffix_tree.score_documents(documents(spark, rows), F.col("doc_id") % 3 != 0, priors=(20.0, 5.0), min_count=3, min_gain=1.0).collect()
 
     def key(r):
         return r[0], r[1], round(r[4], 6)
