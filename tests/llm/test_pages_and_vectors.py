@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from fundbars.llm import components, main_text, url_filter, vector_duplicates, vector_search
+from fundbars.llm import main_text, url_filter, vector_duplicates, vector_search
 
 PAGE = """<html><head><title>No</title><style>p{}</style></head><body><header class="site-header"><h1>My Site</h1><ul class=menu><li><a href=/>Home</a><li><a href=/x>About us</a></ul></header>
 <div id="cookie-consent"><p>We use cookies to improve your experience on this site. Accept?</p></div><div class="content"><h2>How to bake bread</h2>
@@ -142,9 +142,3 @@ def test_hilbert_neighbours_touch():
     keys = vector_search.hilbert_keys(cells, 3)
     assert sorted(keys) == list(range(512))
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
-
-
-def test_components_of_chains_and_stars(spark):
-    links = [(i, i + 1) for i in range(20, 40)] + [(5, i) for i in range(100, 150)] + [(7, 7), (None, 3), (9, 8), (8, 9)]
-    found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "x bigint, y bigint")).collect()}
-    assert found == {i: 20 for i in range(20, 41)} | {i: 5 for i in [5, *range(100, 150)]} | {8: 8, 9: 8}

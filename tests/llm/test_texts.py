@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fundbars.llm import language_id, near_duplicates, repeated_passages
@@ -120,3 +121,40 @@ def test_passages_are_found_in_every_chunk_of_a_task(spark):
     docs = documents(spark, rows).coalesce(1)
     found = repeated_passages.remove_repeated_passages(docs, window=50, chunk_words=1000)
     assert sorted(found.select("row.doc_id", "n_removed").collect()) == [(i, 60) for i in range(4)]
+
+
+def test_hubs_and_chains_of_near_copies(spark):
+    base = prose(1, 60).split()
+    # Each text of the chain is near the next one, but not near those further on.
+    chain = [" ".join([f"step{k}" if k < i else w for k, w in enumerate(base)]) for i in range(12)]
+    hub = [f"{prose(2, 120)} end{i}" for i in range(400)]
+    rows = [*enumerate(chain), *enumerate(hub, 1000), *((5000 + i, prose(100 + i, 40)) for i in range(50))]
+    found = near_duplicates.link_near_duplicates(documents(spark, rows), percent=85, shingle_words=3).collect()
+    of = {r.doc_id: r.component_id for r in found}
+    assert {of[i] for i in range(12)} == {0} and {of[i] for i in range(1000, 1400)} == {1000}
+    assert all(of[5000 + i] == 5000 + i for i in range(50))
+
+
+def test_near_copies_stage_keeps_one_of_each_group(spark):
+    text = prose(1, 150)
+    docs = documents(spark, [(5, text), (3, text + " end"), (8, prose(2, 90)), (None, prose(3, 9)), (7, None), (7, None), (9, "")])
+    left = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert left.columns == docs.columns and Counter(r.doc_id for r in left.collect()) == Counter([3, 8, None, 7, 9])
+    assert corpus_pipeline.keep_one_of_near_copies(spark, docs.limit(0), "").count() == 0
+
+
+def test_passages_stage_cuts_texts_and_keeps_their_columns(spark):
+    shared, own = prose(9, 60), prose(1, 20)
+    docs = documents(spark, [(1, f"{own} {shared}"), (2, shared), (3, own), (4, None), (5, "  spaced   out ")]).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    left = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    assert left.schema == docs.schema
+    assert {(r.doc_id, r.text, r.n_chars) for r in left.collect()} == {(1, own, len(own)), (3, own, len(own)), (4, None, None), (5, "  spaced   out ", 15)}
+
+
+def test_whole_pipeline_places_what_its_stages_keep(spark, scratch_dir):
+    rows = [(i, prose(i, 40 + i, lang), lang) for i, lang in enumerate(["en", "de"] * 10)]
+    rows += [(100, rows[0][1] + " end", "en"), (101, "12 !?", "en"), (102, None, "en"), (103, "", None)]
+    table = documents(spark, rows).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    table.write.parquet(f"{scratch_dir}/documents.parquet")
+    placed = corpus_pipeline.run(spark, scratch_dir).collect()
+    assert {r.doc_id for r in placed} == set(range(20)) and all(r.length <= corpus_pipeline.SEQUENCE_IDS for r in placed)
