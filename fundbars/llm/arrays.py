@@ -52,7 +52,7 @@ def _byte_values(fold_case: bool) -> np.ndarray:
     return values
 
 
-def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of runs of rows; a null text counts as empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())
     _, offsets, data = column.buffers()
@@ -60,7 +60,7 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.empty(0, np.uint8)
     row = 0
     while row < len(column):
-        end = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         end = min(max(end, row + 1), len(column))
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
@@ -116,6 +116,15 @@ def squeeze(numbers: np.ndarray) -> bytes:
     return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
+def squeeze_small(numbers: np.ndarray) -> bytes:
+    """Mostly small integers, whose differences would be no smaller; for :func:`expand_small`."""
+    return squeeze(np.cumsum(numbers))
+
+
+def expand_small(squeezed: bytes) -> np.ndarray:
+    return np.diff(expand(squeezed), prepend=0)
+
+
 def expand(squeezed: bytes) -> np.ndarray:
     """The integers that were squeezed."""
     n = int.from_bytes(squeezed[:8], "little")

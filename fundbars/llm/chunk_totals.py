@@ -16,17 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundbars.llm.arrays import expand, squeeze
+from fundbars.llm.arrays import expand, expand_small, squeeze, squeeze_small
 
 
-def chunk_totals(chunks: DataFrame, keys: Callable[[dict], tuple[np.ndarray, np.ndarray]], buckets: int, name: str) -> DataFrame:
+def chunk_totals(chunks: DataFrame, keys: Callable[[dict], tuple[np.ndarray, np.ndarray]], buckets: int, name: str, above: int | None = None) -> DataFrame:
     """``chunk`` and ``name`` for every row of ``chunks``, with ``found``.
 
     ``keys`` maps a row, a dict with at least ``chunk``, to its distinct unsigned 64-bit
     keys in ascending order and a whole number for each.  :func:`read_totals` turns the
     column ``name`` into the sums of these numbers over all chunks, in the order of the
     keys.  The sum of ``found`` over all rows is the number of distinct keys below 2**63
-    with a total above zero.
+    with a total above zero.  With ``above``, the answer is only 1 for totals beyond it, else 0.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,20 +40,22 @@ def chunk_totals(chunks: DataFrame, keys: Callable[[dict], tuple[np.ndarray, np.
                 there = np.flatnonzero(np.diff(ends))
                 parts = [slice(ends[b], ends[b + 1]) for b in there]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(there, pa.int32()), pa.array(np.full(len(there), row["chunk"])), pa.array([squeeze(asked[p].view(np.int64)) for p in parts], pa.binary()), pa.array([squeeze(values[p]) for p in parts], pa.binary())],
+                    [pa.array(there, pa.int32()), pa.array(np.full(len(there), row["chunk"])), pa.array([squeeze(asked[p].view(np.int64)) for p in parts], pa.binary()), pa.array([squeeze_small(values[p]) for p in parts], pa.binary())],
                     ["bucket", "chunk", "keys", "added"],
                 )
 
     def answer(table: pa.Table) -> pa.Table:
         asked = [expand(x) for x in table.column("keys").to_pylist()]
-        values = np.concatenate([expand(x) for x in table.column("added").to_pylist()])
+        values = np.concatenate([expand_small(x) for x in table.column("added").to_pylist()])
         distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
         # Sums of whole numbers in double precision are exact below 2**53.
         totals = np.bincount(place, values, minlength=len(distinct)).astype(np.int64)
         cuts = np.cumsum([len(x) for x in asked])[:-1]
         found = np.zeros(len(asked), np.int64)
         found[0] = np.count_nonzero((totals > 0) & (distinct >= 0))
-        told = [squeeze(x) for x in np.split(totals[place], cuts)]
+        if above is not None:
+            totals = (totals > above).astype(np.int64)
+        told = [squeeze_small(x) for x in np.split(totals[place], cuts)]
         return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"), "told": pa.array(told, pa.binary()), "found": found})
 
     sent = chunks.mapInArrow(send, "bucket int, chunk bigint, keys binary, added binary")
@@ -64,4 +66,4 @@ def chunk_totals(chunks: DataFrame, keys: Callable[[dict], tuple[np.ndarray, np.
 
 def read_totals(totals: list[bytes] | None) -> np.ndarray:
     """The totals of a chunk's keys, in their order; none for a chunk that asked about nothing."""
-    return np.concatenate([np.empty(0, np.int64), *map(expand, totals or ())])
+    return np.concatenate([np.empty(0, np.int64), *map(expand_small, totals or ())])

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundbars.llm.arrays import Words, expand, mix, squeeze, text_chunks
+from fundbars.llm.arrays import Words, expand, expand_small, mix, squeeze, squeeze_small, text_chunks
 from fundbars.llm.chunk_totals import chunk_totals, read_totals
 
 #: Weight of the shorter context's estimate, for contexts of one and of two words.
@@ -44,6 +44,8 @@ PRIORS = (1000.0, 50.0)
 #: (natural logarithm), from which on it is a state.
 MIN_COUNT = 8
 MIN_GAIN = 3.0
+#: Bytes of text in a chunk; in larger ones more words come back, but a task holds them all.
+CHUNK_BYTES = 3_000_000
 #: Bytes of text whose totals one bucket forms, and whose chunks one task reads.
 BUCKET_BYTES = 10_000_000
 TASK_BYTES = 32_000_000
@@ -75,12 +77,12 @@ class _Chunk:
     contexts need no keys of their own but at the start of a text.
 
     A single word's key has 63 bits, so its count is exact.  Others have ``key_bits``,
-    enough for one in a million to be taken for another.
+    enough for few in a million to be taken for others.
     """
 
     def __init__(self, row: dict, model: dict):
         self.row, self.model = row, model
-        words, index = expand(row["words"]).view(np.uint64), np.diff(expand(row["tokens"]), prepend=0)
+        words, index = expand(row["words"]).view(np.uint64), expand_small(row["tokens"])
         self.counts = expand(row["counts"])
         self.starts = np.cumsum(self.counts) - self.counts
         self.training = np.repeat(np.unpackbits(np.frombuffer(row["training"], np.uint8), count=len(self.counts)).astype(bool), self.counts)
@@ -161,12 +163,12 @@ class _Chunk:
     def scores(self) -> list[np.ndarray]:
         """Known tokens, base score and score of each document."""
         self.count_long()
-        gained = read_totals(self.row["gains"]) * _GAIN_UNIT
+        is_state = read_totals(self.row["gains"]) > 0
         logs = np.log10(self.estimates())
         best = logs[0].copy()
         for log, often, place in zip(logs[1:], self.often, self.contexts()[1], strict=True):
             state = np.zeros(len(often), bool)
-            state[often] = gained[place] > self.model["min_gain"]
+            state[often] = is_state[place]
             best[state] = log[state]
         return [np.add.reduceat(x, self.starts) for x in ((self.n[0] > 0).astype(np.int64), logs[0], best)]
 
@@ -177,15 +179,15 @@ def _chunks(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for row, data, offsets in text_chunks(batch.column(2)):
+            for row, data, offsets in text_chunks(batch.column(2), CHUNK_BYTES):
                 tokens, counts = _tokens(data, offsets)
                 words, index, times = np.unique(tokens, return_inverse=True, return_counts=True)
                 order = np.argsort(-times, kind="stable")
                 rank = np.empty(len(order), np.int64)
                 rank[order] = np.arange(len(order))
                 training = np.array(batch.column(1).slice(row, len(counts)).to_pylist(), bool)
-                # Squeezing keeps differences, so of these sums it keeps the small numbers of frequent words.
-                about = [squeeze(words[order].view(np.int64)), squeeze(np.cumsum(rank[index])), squeeze(counts), np.packbits(training).tobytes()]
+                # Frequent words have small numbers.
+                about = [squeeze(words[order].view(np.int64)), squeeze_small(rank[index]), squeeze(counts), np.packbits(training).tobytes()]
                 ids = pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), batch.column(0).slice(row, len(counts)))
                 sizes = [int(counts[training].sum()), int(training.sum())]
                 yield pa.RecordBatch.from_arrays([pa.array([number]), ids, *(pa.array([x], pa.binary()) for x in about), *(pa.array([x]) for x in sizes)], names)
@@ -211,7 +213,7 @@ def score_documents(
     size = rows.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     least = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets, tasks = max(least, -(-size // BUCKET_BYTES)), max(least, -(-size // TASK_BYTES))
-    model = {"priors": priors, "min_count": max(min_count, 2), "min_gain": min_gain, "key_bits": min(62, max(1, size).bit_length() + 20)}
+    model = {"priors": priors, "min_count": max(min_count, 2), "key_bits": min(62, (size // 6).bit_length() + 20)}
 
     # Joins would put this filter below the shuffle; here all readers have it and share one shuffle.
     chunks = _chunks(rows).where("chunk is not null").repartition(tasks, "chunk")
@@ -219,7 +221,7 @@ def score_documents(
     counted = chunks.join(short, "chunk")
     long = chunk_totals(counted, lambda row: _Chunk(row, model).triples(), buckets, "long")
     counted = counted.join(long.drop("found"), "chunk")
-    gains = chunk_totals(counted, lambda row: _Chunk(row, model).gains(), buckets, "gains")
+    gains = chunk_totals(counted, lambda row: _Chunk(row, model).gains(), buckets, "gains", above=round(min_gain / _GAIN_UNIT))
     ready = counted.join(gains.drop("found"), "chunk", "left")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
