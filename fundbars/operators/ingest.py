@@ -203,7 +203,12 @@ def judged_requests(payloads: DataFrame, cursors: DataFrame) -> DataFrame:
     The run-level minimum is a window over ``run_id``; a run holds a handful
     of requests, so its partitions stay small.
     """
-    s = _with_cursor(summaries_of(landed_records(payloads)), cursors)
+    return judged_of(landed_records(payloads), cursors)
+
+
+def judged_of(landed: DataFrame, cursors: DataFrame) -> DataFrame:
+    """:func:`judged_requests` of responses that are already parsed."""
+    s = _with_cursor(summaries_of(landed), cursors)
     s = s.withColumn("failed", request_failed(F.col("cursor")))
     run = Window.partitionBy("run_id")
     s = s.withColumn("first_failure_seq", F.min(F.when(F.col("failed"), F.col("request_seq"))).over(run))
@@ -280,9 +285,13 @@ def complete_records(records: DataFrame) -> DataFrame:
 
 def load_batch(payloads: DataFrame, cursors: DataFrame) -> DataFrame:
     """Deduplicated new bars of one load: kept requests, after the cursor, latest response wins."""
-    kept = judged_requests(payloads, cursors).filter("kept").select(*REQUEST_KEY)
-    recs = records_of(landed_records(payloads))
-    recs = recs.join(small_side(kept), REQUEST_KEY, "left_semi")
+    return batch_of(landed_records(payloads), cursors)
+
+
+def batch_of(landed: DataFrame, cursors: DataFrame) -> DataFrame:
+    """:func:`load_batch` of responses that are already parsed; jobs pass a stored table, as it is read repeatedly."""
+    kept = judged_of(landed, cursors).filter("kept").select(*REQUEST_KEY)
+    recs = records_of(landed).join(small_side(kept), REQUEST_KEY, "left_semi")
     recs = _with_cursor(complete_records(recs), cursors)
     recs = recs.filter(after_cursor(F.col("price_date"), F.col("cursor")))
     return latest_per_bar(recs)

@@ -70,3 +70,17 @@ def test_lookback_prunes_fact_months(spark, root, scratch_dir):
     written = read_fact(spark, scratch_dir)
     p = plan(reports.volatility_ranking(written, catalog._t(spark, root).fund_versions, catalog.REPORT_AS_OF))
     assert "PartitionFilters: [isnotnull(month" in p and "(month" in p
+
+
+def test_bodies_of_earlier_loads_are_not_shuffled(spark, data_dir):
+    from fundbars.plans.incremental import new_payloads
+    from fundbars.sources.tables import Tables
+
+    payloads = Tables(spark, os.path.join(data_dir, "sf0.001")).quote_payloads
+    new = payloads.select("run_id", "request_seq").where("run_id % 7 = 0").distinct()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = new_payloads(payloads, new)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
