@@ -83,16 +83,19 @@ def cursor_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The deduplicated new bars one load would write (kept requests, after the cursor, latest wins)."""
+    """The deduplicated new bars one load would write (kept requests, after the cursor, latest wins).
+
+    Every response is parsed once, into a stored table that all steps read.
+    """
     t = _t(spark, root)
-    return ingest.load_batch(t.quote_payloads, t.load_cursors)
+    landed = storage.materialize(ingest.landed_records(t.quote_payloads), scratch(spark, "landed"))
+    return ingest.batch_of(landed, t.load_cursors)
 
 
 def _applied_batch(spark: SparkSession, root: str, now: dt.datetime) -> Layout:
     t = _t(spark, root)
     layout = Layout(scratch(spark, "warehouse"))
-    batch = ingest.load_batch(t.quote_payloads, t.load_cursors)
-    apply_load_batch(spark, layout, batch, t.price_bars, t.load_cursors, now)
+    apply_load_batch(spark, layout, load_batch(spark, root), t.price_bars, t.load_cursors, now)
     return layout
 
 
@@ -110,8 +113,7 @@ def cursor_advance(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME)
 
 def upsert_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per fund, bars one load batch inserts and updates."""
-    t = _t(spark, root)
-    return ingest.upsert_counts(t.price_bars, ingest.load_batch(t.quote_payloads, t.load_cursors))
+    return ingest.upsert_counts(_t(spark, root).price_bars, load_batch(spark, root))
 
 
 def bar_backfill(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
@@ -317,6 +319,19 @@ def quarterly_benchmark_correlation(spark: SparkSession, root: str) -> DataFrame
     )
 
 
+def period_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly, monthly, quarterly and yearly price bars of every fund."""
+    return risk.period_bars(_t(spark, root).price_bars)
+
+
+def backfill_impact(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """What a backfill of all landed records would change in the volatility ranking; nothing stored is touched."""
+    t = _t(spark, root)
+    bars = bar_backfill(spark, root)
+    fact = models.fact_build(models.staging_measures(bars), t.fund_versions, dimensions.market_pick(t.markets), LOAD_TIME)
+    return risk.ranking_changes(volatility_ranking(spark, root, as_of), reports.volatility_ranking(fact, t.fund_versions, as_of))
+
+
 def fund_drawdown(spark: SparkSession, root: str) -> DataFrame:
     """Each fund's deepest fall from an earlier closing high, with its dates and recovery."""
     return risk.fund_drawdown(_t(spark, root).price_bars)

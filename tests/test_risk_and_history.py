@@ -144,3 +144,14 @@ def test_new_keys_need_no_window_over_all_rows(spark):
     rows = spark.range(10).select(F.col("id").cast("string").alias("symbol"))
     plan = dimensions.with_new_keys(rows, known, "etf_key", ["symbol"])._jdf.queryExecution().executedPlan().toString()
     assert "row_number" not in plan
+
+
+def test_backfill_impact_compares_both_rankings(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    found = {tuple(r)[:3]: r for r in catalog.backfill_impact(spark, root).collect()}
+    stored = {tuple(r)[:3]: r for r in catalog.volatility_ranking(spark, root).collect()}
+    assert stored.keys() <= found.keys() and any(r.changed for r in found.values())
+    for key, r in found.items():
+        was = stored.get(key)
+        assert (r.trading_days_stored, r.stability_rank_stored) == ((was.trading_days, was.stability_rank) if was else (None, None))
+        assert r.changed == any(r[i] != r[i + 1] for i in range(3, 11, 2))
