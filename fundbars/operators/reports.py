@@ -263,7 +263,7 @@ def quarterly_benchmark_correlation(
     )
 
 
-def _cube(d: DataFrame) -> DataFrame:
+def _cube(d: DataFrame, all_label: str) -> DataFrame:
     """All 16 groupings of symbol, category, year and quarter.
 
     One padding row with NULL dimensions and measures is added so that the
@@ -303,16 +303,16 @@ def _cube(d: DataFrame) -> DataFrame:
         grand = grand & (F.col(f) == 1)
     agg = agg.filter((F.col("trading_days") > 0) | grand)
     labels = [
-        F.when(F.col(f) == 1, F.lit(ALL_LABEL)).otherwise(F.col(c)).alias(c) for c, f in zip(CUBE_DIMENSIONS, CUBE_FLAGS)
+        F.when(F.col(f) == 1, F.lit(all_label)).otherwise(F.col(c)).alias(c) for c, f in zip(CUBE_DIMENSIONS, CUBE_FLAGS)
     ]
     return agg.select(*labels, *CUBE_COLUMNS[4:])
 
 
-def olap_cube(fact: DataFrame, fund_versions: DataFrame) -> DataFrame:
-    """The 16-level cube over current-fund facts."""
-    return _cube(described_fact(fact, fund_versions, current_only=True))
+def olap_cube(fact: DataFrame, fund_versions: DataFrame, all_label: str = ALL_LABEL) -> DataFrame:
+    """The 16-level cube over current-fund facts; ``all_label`` names rolled-up dimensions."""
+    return _cube(described_fact(fact, fund_versions, current_only=True), all_label)
 
 
-def olap_cube_pit(fact_pit: DataFrame, fund_versions: DataFrame) -> DataFrame:
+def olap_cube_pit(fact_pit: DataFrame, fund_versions: DataFrame, all_label: str = ALL_LABEL) -> DataFrame:
     """The 16-level cube over the point-in-time fact (attributes valid at the time)."""
-    return _cube(described_fact(fact_pit, fund_versions, current_only=False))
+    return _cube(described_fact(fact_pit, fund_versions, current_only=False), all_label)

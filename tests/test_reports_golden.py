@@ -129,3 +129,9 @@ def test_fact_needs_a_market(spark, star):
     stg, _, funds = star
     no_market = dimensions.market_pick(markets_df(spark), pattern="nowhere")
     assert models.fact_build(stg, funds, no_market).count() == 0
+
+
+def test_cube_takes_another_label(star):
+    _, fact, funds = star
+    cube = reports.olap_cube(fact, funds, all_label="all")
+    assert {r.symbol for r in cube.where("is_symbol_subtotal = 1").select("symbol").distinct().collect()} == {"all"}
