@@ -39,8 +39,12 @@ def exact_mean(col: Column | str, scale: int = 4, sum_type: str = "decimal(24,4)
     the exact one for groups below 10^9 rows.
     """
     c = F.col(col) if isinstance(col, str) else col
-    total = F.sum(c).cast(sum_type)
-    return F.round(F.try_divide(total, F.count(c).cast("decimal(12,0)")), scale)
+    return mean_of_sums(F.sum(c), F.count(c), scale, sum_type)
+
+
+def mean_of_sums(total: Column, count: Column, scale: int = 4, sum_type: str = "decimal(24,4)") -> Column:
+    """The mean of :func:`exact_mean` from a decimal sum and a count."""
+    return F.round(F.try_divide(total.cast(sum_type), count.cast("decimal(12,0)")), scale)
 
 
 def exact_long_mean(col: Column | str, scale: int = 0) -> Column:
@@ -60,6 +64,19 @@ def sample_stddev(col: Column | str) -> Column:
     return F.stddev_samp(c.cast("double"))
 
 
+def stddev_of_sums(count: Column, total: Column, squares: Column) -> Column:
+    """Sample standard deviation from a count and the decimal sums of values and of their squares.
+
+    Such sums merge exactly, so only the root is rounded.  Sums too large for
+    exact products (above 10^14 and 10^16) are taken as doubles.
+    """
+    n, t = count.try_cast("decimal(12,0)"), total.try_cast("decimal(18,4)")
+    exact = (squares.try_cast("decimal(24,8)") * n - t * t).cast("double")
+    rough = squares.cast("double") * count - total.cast("double") * total.cast("double")
+    spread = F.greatest(F.coalesce(exact, rough), F.lit(0.0))
+    return F.when(count > 1, F.sqrt(spread / count.cast("double") / (count - 1)))
+
+
 def guarded_pearson(x: Column, y: Column) -> Column:
     """Pearson's r over rows where both values are non-NULL.
 

@@ -28,9 +28,11 @@ from fundbars.functions.numeric import (
     exact_long_mean,
     exact_mean,
     guarded_pearson,
+    mean_of_sums,
     pct_of,
     round_stat,
     sample_stddev,
+    stddev_of_sums,
 )
 from fundbars.operators.dimensions import date_key, date_of_key, is_current, month_of
 
@@ -263,56 +265,71 @@ def quarterly_benchmark_correlation(
     )
 
 
-def _cube(d: DataFrame, all_label: str) -> DataFrame:
-    """All 16 groupings of symbol, category, year and quarter.
+def monthly_sums(fact: DataFrame) -> DataFrame:
+    """One row per month and fund version with counts, extremes and decimal sums of its facts.
 
-    One padding row with NULL dimensions and measures is added so that the
-    grand-total cell exists even for empty input; cells holding only the
-    padding row are dropped afterwards.  The cube is evaluated once
-    (``Expand`` + partial ``HashAggregate``).
+    They merge exactly, so what covers whole months can be computed from these
+    rows, and a changed month replaces only its own.
     """
-    rows = d.select(
-        "symbol",
-        "category",
-        F.year("full_date").cast("string").alias("year"),
-        F.quarter("full_date").cast("string").alias("quarter"),
-        "close",
-        "volume",
-        "daily_change_pct",
-        F.lit(1).alias("real"),
+    change = F.col("daily_change_pct")
+    return fact.groupBy(F.floor(F.col("date_key") / 100).cast("int").alias("month"), "etf_key").agg(
+        F.count("*").alias("trading_days"),
+        F.count("close").alias("closes"),
+        F.sum("close").alias("close_sum"),
+        F.min("close").alias("min_close"),
+        F.max("close").alias("max_close"),
+        F.sum(F.col("volume").cast("decimal(20,0)")).alias("volume_sum"),
+        F.count(change).alias("changes"),
+        F.sum(change).alias("change_sum"),
+        F.sum(change * change).alias("change_squares"),
     )
-    pad = d.sparkSession.range(1).select(
-        *[F.lit(None).cast("string").alias(c) for c in CUBE_DIMENSIONS],
-        F.lit(None).cast("decimal(12,4)").alias("close"),
-        F.lit(None).cast("bigint").alias("volume"),
-        F.lit(None).cast(PCT).alias("daily_change_pct"),
-        F.lit(None).cast("int").alias("real"),
+
+
+def cube_of_sums(sums: DataFrame, fund_versions: DataFrame, current_only: bool = True, all_label: str = ALL_LABEL) -> DataFrame:
+    """All 16 groupings of symbol, category, year and quarter, from :func:`monthly_sums`.
+
+    The sixteenfold expansion sees one row per fund version and month, not the
+    facts.  One padding row with NULL dimensions and sums is added so that the
+    grand-total cell exists even for empty input; cells holding only the
+    padding row are dropped afterwards.
+    """
+    v = fund_versions.where(is_current()) if current_only else fund_versions
+    rows = sums.join(small_side(v.select("etf_key", "symbol", "category")), "etf_key").select(
+        "*",
+        F.floor(F.col("month") / 100).cast("string").alias("year"),
+        F.ceil(F.col("month") % 100 / 3).cast("string").alias("quarter"),
     )
-    agg = rows.unionByName(pad).cube(*CUBE_DIMENSIONS).agg(
+    pad = sums.sparkSession.range(1).select(*[F.lit(None).cast("string").alias(c) for c in CUBE_DIMENSIONS])
+    cells = rows.unionByName(pad, allowMissingColumns=True).cube(*CUBE_DIMENSIONS).agg(
         *[F.grouping(c).cast("int").alias(f) for c, f in zip(CUBE_DIMENSIONS, CUBE_FLAGS)],
-        F.count("real").alias("trading_days"),
-        exact_mean("close", sum_type="decimal(24,4)").cast("decimal(16,4)").alias("avg_close"),
-        F.min("close").alias("min_close"),
-        F.max("close").alias("max_close"),
-        F.sum(F.col("volume").cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_volume"),
-        exact_mean("daily_change_pct").cast(PCT).alias("avg_return_pct"),
-        round_stat(sample_stddev("daily_change_pct")).alias("volatility_stddev"),
+        F.coalesce(F.sum("trading_days"), F.lit(0)).alias("trading_days"),
+        F.min("min_close").alias("min_close"),
+        F.max("max_close").alias("max_close"),
+        *[F.sum(c).alias(c) for c in ("closes", "close_sum", "volume_sum", "changes", "change_sum", "change_squares")],
     )
     grand = F.lit(True)
     for f in CUBE_FLAGS:
         grand = grand & (F.col(f) == 1)
-    agg = agg.filter((F.col("trading_days") > 0) | grand)
-    labels = [
-        F.when(F.col(f) == 1, F.lit(all_label)).otherwise(F.col(c)).alias(c) for c, f in zip(CUBE_DIMENSIONS, CUBE_FLAGS)
-    ]
-    return agg.select(*labels, *CUBE_COLUMNS[4:])
+    cells = cells.filter((F.col("trading_days") > 0) | grand)
+    changes = F.col("changes"), F.col("change_sum"), F.col("change_squares")
+    return cells.select(
+        *[F.when(F.col(f) == 1, F.lit(all_label)).otherwise(F.col(c)).alias(c) for c, f in zip(CUBE_DIMENSIONS, CUBE_FLAGS)],
+        *CUBE_FLAGS,
+        "trading_days",
+        mean_of_sums(F.col("close_sum"), F.col("closes")).cast("decimal(16,4)").alias("avg_close"),
+        "min_close",
+        "max_close",
+        F.col("volume_sum").cast("decimal(38,0)").alias("total_volume"),
+        mean_of_sums(F.col("change_sum"), F.col("changes")).cast(PCT).alias("avg_return_pct"),
+        round_stat(stddev_of_sums(*changes)).alias("volatility_stddev"),
+    )
 
 
 def olap_cube(fact: DataFrame, fund_versions: DataFrame, all_label: str = ALL_LABEL) -> DataFrame:
     """The 16-level cube over current-fund facts; ``all_label`` names rolled-up dimensions."""
-    return _cube(described_fact(fact, fund_versions, current_only=True), all_label)
+    return cube_of_sums(monthly_sums(fact), fund_versions, all_label=all_label)
 
 
 def olap_cube_pit(fact_pit: DataFrame, fund_versions: DataFrame, all_label: str = ALL_LABEL) -> DataFrame:
     """The 16-level cube over the point-in-time fact (attributes valid at the time)."""
-    return _cube(described_fact(fact_pit, fund_versions, current_only=False), all_label)
+    return cube_of_sums(monthly_sums(fact_pit), fund_versions, current_only=False, all_label=all_label)
