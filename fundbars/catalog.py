@@ -23,6 +23,7 @@ from fundbars.plans import storage
 from fundbars.plans.batch_load import apply_load_batch
 from fundbars.plans.daily_run import daily_warehouse_run as _daily_run
 from fundbars.plans.incremental import incremental_load
+from fundbars.plans.refresh import refresh_changed_months
 from fundbars.plans.refresh import warehouse_refresh as _refresh
 from fundbars.plans.storage import Layout
 from fundbars.sources.tables import Tables
@@ -337,6 +338,12 @@ def fund_drawdown(spark: SparkSession, root: str) -> DataFrame:
     return risk.fund_drawdown(_t(spark, root).price_bars)
 
 
+def category_index(spark: SparkSession, root: str) -> DataFrame:
+    """Daily equal-weight index of every fund category, with the funds it had on each day."""
+    t = _t(spark, root)
+    return risk.category_index(t.price_bars, t.fund_versions)
+
+
 def fund_correlation_matrix(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """How strongly every two current funds moved together over 90 days."""
     return risk.fund_correlation_matrix(_fact(spark, root, LOAD_TIME), _t(spark, root).fund_versions, as_of)
@@ -467,6 +474,21 @@ def warehouse_refresh(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS
     return result.summary
 
 
+def incremental_warehouse_refresh(
+    spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF, now: dt.datetime = LOAD_TIME
+) -> DataFrame:
+    """Load all landed responses into a built warehouse and rewrite the months whose facts changed:
+    per month, its fact rows and how many of them were added or changed."""
+    t = _t(spark, root)
+    marts = scratch(spark, "marts")
+    _refresh(spark, t.price_bars, t.fund_versions, t.markets, marts, as_of, now, BENCHMARK)
+    load = _incremental(spark, root, now)
+    bars = storage.read_bars(spark, load.layout)
+    return refresh_changed_months(
+        spark, bars, t.fund_versions, t.markets, marts, as_of, now, BENCHMARK, months=load.months
+    ).months
+
+
 def daily_warehouse_run(spark: SparkSession, root: str, as_of: dt.date = REPORT_AS_OF, now: dt.datetime = LOAD_TIME) -> DataFrame:
     """The weekday job: dimension update, load, model rebuild and tests."""
     t = _t(spark, root)

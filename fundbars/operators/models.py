@@ -116,3 +116,27 @@ def fact_build_pit(
 ) -> DataFrame:
     """Price fact with each bar tied only to the version(s) valid on its date."""
     return _fact(staging, fund_versions, market, now, True, start, end, with_month)
+
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per month, how ``after`` differs from ``before``; both are facts with ``month``.
+
+    ``fact_rows`` counts the rows afterwards, ``added`` those with a new key,
+    ``changed`` those whose key had other prices or volumes, and ``gone`` the
+    keys that are missing afterwards.  Equal values are no change, whenever
+    they were loaded.
+    """
+    values = F.struct(*BAR_VALUES)
+    sides = [f.select("month", "date_key", "etf_key", F.lit(n).alias("side"), values.alias("v")) for n, f in enumerate((before, after))]
+    per_key = sides[0].unionByName(sides[1]).groupBy("month", "date_key", "etf_key").agg(
+        F.count_if(F.col("side") == 0).alias("old"),
+        F.count_if(F.col("side") == 1).alias("new"),
+        *(agg(F.when(F.col("side") == n, F.col("v"))).alias(f"{name}_{n}") for n in (0, 1) for name, agg in (("least", F.min), ("most", F.max))),
+    )
+    same = F.col("least_0").eqNullSafe(F.col("least_1")) & F.col("most_0").eqNullSafe(F.col("most_1"))
+    return per_key.groupBy("month").agg(
+        F.sum("new").alias("fact_rows"),
+        F.sum(F.when(F.col("old") == 0, F.col("new")).otherwise(0)).alias("added"),
+        F.sum(F.when((F.col("old") > 0) & ~same, F.col("new")).otherwise(0)).alias("changed"),
+        F.count_if(F.col("new") == 0).alias("gone"),
+    )

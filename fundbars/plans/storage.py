@@ -59,6 +59,25 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Put one line of text in place of the file at ``path``."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.writeBytes(line)
+    out.close()
+
+
+def read_line(spark: SparkSession, path: str) -> str | None:
+    """The line stored at ``path``; None if there is no such file or it is empty."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    file = fs.open(p)
+    line = file.readLine()
+    file.close()
+    return line
+
+
 @dataclass(frozen=True)
 class Layout:
     """Paths of one warehouse root."""
@@ -181,10 +200,15 @@ def swap_staged_months(spark: SparkSession, layout: Layout, load: int) -> None:
     if not exists(spark, f"{stage}/_SUCCESS"):
         return
     # Staged files are already one month each and sorted, so the swap copies them as they are.
-    staged = spark.read.schema(STORED_BARS).parquet(stage)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(layout.bars)
-    )
+    replace_months(spark.read.schema(STORED_BARS).parquet(stage), layout.bars)
+
+
+def replace_months(df: DataFrame, path: str) -> None:
+    """Write the months in ``df`` in place of those of the table at ``path``; others stay as they are."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+
+
+def staged_months(spark: SparkSession, layout: Layout, load: int) -> list[int]:
+    """The months (yyyymm) whose bars a load merged."""
+    names = [n.removeprefix("month=") for n in list_names(spark, layout.staging(load, "bars"))]
+    return sorted(int(n) for n in names if n.isdigit())

@@ -57,6 +57,55 @@ def test_drawdown_equals_a_loop_over_days_with_one_fund_holding_most_rows(spark)
     assert expected["TIE"][2] == DAY + dt.timedelta(1) and risk.fund_drawdown(_bars(spark, closes).limit(0)).count() == 0
 
 
+def _index(bars, versions):
+    """Category index of (symbol, date, close) and (symbol, category, from, to), bar by bar."""
+    last, returns, level = {}, defaultdict(list), defaultdict(lambda: 100.0)
+    for day, symbol, close in sorted((d, s, c) for s, d, c in bars if c > 0):
+        if symbol in last:
+            for category in {c for s, c, low, high in versions if s == symbol and low <= day and (high is None or day < high)}:
+                returns[category, day].append(float(close / last[symbol]) - 1)
+        last[symbol] = close
+    found = {}
+    for (category, day), of_day in sorted(returns.items()):
+        level[category] *= 1 + sum(of_day) / len(of_day)
+        found[category, day] = (len(of_day), pytest.approx(level[category], rel=1e-9))
+    return found
+
+
+def _as_index(rows):
+    return {(r.category, r.price_date): (r.members, r.index_level) for r in rows.collect()}
+
+
+def test_category_index_equals_a_loop_over_bars(spark):
+    rng = random.Random(5)
+    closes = [("HOT", d, str(rng.randint(1, 9))) for d in range(300)]
+    closes += [(f"F{i}", d, str(rng.choice([0, 1, 2, 3]))) for i in range(8) for d in rng.sample(range(60), 30)]
+
+    def day(d):
+        return DAY + dt.timedelta(d)
+
+    # HOT moves to another category; F1 has two valid versions at once, F2 two of one category, F3 a gap, F4 none.
+    spans = [("HOT", "A", 0, 100), ("HOT", "B", 100, None), ("F1", "A", 0, None), ("F1", "B", 10, 50), ("F2", "A", 0, None), ("F2", "A", 5, 40)]
+    spans += [("F3", "B", 0, 10), ("F3", "B", 30, None), *((f"F{i}", "C", 0, None) for i in (0, 5, 6, 7))]
+    versions = [(s, c, day(low), None if high is None else day(high)) for s, c, low, high in spans]
+    funds = spark.createDataFrame(versions, "symbol string, category string, valid_from date, valid_to date").withColumn("etf_key", F.monotonically_increasing_id())
+    expected = _index([(s, day(d), Decimal(c)) for s, d, c in closes], versions)
+    bars = _bars(spark, closes)
+    for rows_per_block in (1_000_000, 100):
+        assert _as_index(risk.category_index(bars, funds, rows_per_block)) == expected
+    scaled = bars.withColumn("close", (F.col("close") * 7).cast("decimal(12,4)"))
+    assert _as_index(risk.category_index(scaled, funds)) == expected
+    assert risk.category_index(bars.limit(0), funds).count() == 0
+
+
+def test_category_index_of_stored_tables(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    con = duckdb.connect()
+    bars = con.execute(f"SELECT symbol, price_date, close FROM read_parquet('{root}/price_bars.parquet')").fetchall()
+    versions = con.execute(f"SELECT symbol, category, valid_from, valid_to FROM read_parquet('{root}/fund_versions.parquet')").fetchall()
+    assert _as_index(catalog.category_index(spark, root)) == _index(bars, versions)
+
+
 def test_matrix_is_the_same_in_many_blocks_and_agrees_with_the_benchmark_report(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     whole = catalog.fund_correlation_matrix(spark, root).collect()
