@@ -6,7 +6,7 @@ count is one aggregate pass (uniqueness needs one shuffle on its key).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -108,46 +108,20 @@ UNIQUE = {
 }
 
 
-def _row_rules(name: str, df: DataFrame) -> DataFrame:
-    """Not-null, length and precision violations of one table in a single pass."""
-    aggs: list[Column] = []
-    specs: list[tuple[str, str, str, str]] = []
-    for i, c in enumerate(NOT_NULL.get(name, ())):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        specs.append((name, c, "not_null", f"n{i}"))
-    for i, (c, limit) in enumerate(TEXT_LIMITS.get(name, {}).items()):
-        aggs.append(F.count_if(F.length(F.col(c)) > limit).alias(f"l{i}"))
-        specs.append((name, c, f"max_length_{limit}", f"l{i}"))
-    for i, (c, digits) in enumerate(PRECISION.get(name, ())):
-        aggs.append(F.count_if(F.abs(F.col(c)) >= F.lit(10**digits)).alias(f"p{i}"))
-        specs.append((name, c, f"precision_{digits + 4}_4", f"p{i}"))
-    return _long(df.agg(*aggs), specs)
-
-
-def _unique_rule(name: str, df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Rows beyond the first per key (NULL keys excluded, as in SQL unique constraints)."""
-    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    dup = df.filter(present).groupBy(*keys).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("v"))
-    rule = "primary_key" if len(keys) == 1 and keys[0] in ("id", "etf_key", "market_key", "symbol") else "unique"
-    return dup.select(
-        F.lit(name).alias("model"),
-        F.lit(",".join(keys)).alias("column_name"),
-        F.lit(rule).alias("test"),
-        F.col("v").cast("bigint").alias("failures"),
-    ).withColumn("passed", F.col("failures") == 0)
-
-
-def _foreign_key(name: str, df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    keys = parent.select(F.col(parent_column).alias(column)).distinct()
-    v = df.select(column).filter(F.col(column).isNotNull()).join(small_side(keys), column, "left_anti").agg(
-        F.count("*").alias("failures")
-    )
-    return v.select(
-        F.lit(name).alias("model"),
-        F.lit(column).alias("column_name"),
-        F.lit("foreign_key").alias("test"),
-        F.col("failures").cast("bigint"),
-    ).withColumn("passed", F.col("failures") == 0)
+# References of the fact: child column and the table that holds its key.
+REFERENCES = {"etf_key": "fund_versions", "market_key": "markets"}
+
+
+def _row_rules(name: str, start: DateLike, end: DateLike) -> list[tuple[str, str, Column]]:
+    """(rule, column, violated) of the rules that a row of a table breaks by itself."""
+    rules = [("not_null", c, F.col(c).isNull()) for c in NOT_NULL[name]]
+    rules += [(f"max_length_{limit}", c, F.length(c) > limit) for c, limit in TEXT_LIMITS.get(name, {}).items()]
+    rules += [(f"precision_{digits + 4}_4", c, F.abs(c) >= F.lit(10**digits)) for c, digits in PRECISION.get(name, ())]
+    if name == "fact_prices":
+        key = F.col("date_key")
+        day = F.try_to_date(F.lpad(key.cast("string"), 8, "0"), "yyyyMMdd")
+        rules.append(("foreign_key", "date_key", key.isNotNull() & ~F.coalesce(in_calendar(day, start, end), F.lit(False))))
+    return rules
 
 
 def dq_constraints(
@@ -161,9 +135,14 @@ def dq_constraints(
 ) -> DataFrame:
     """Violations of the warehouse schema's rules across raw, dimension and fact tables.
 
-    Rules: primary keys and unique keys (extra rows per key), not-null
-    columns, maximum text lengths, numeric precision of prices and fact
-    measures, and the fact's references to calendar, fund and market.
+    Rules: primary keys and unique keys (extra rows per key, NULL keys
+    excluded), not-null columns, maximum text lengths, numeric precision of
+    prices and fact measures, and the fact's references to calendar, fund and
+    market.
+
+    Each table is read once.  A row tells the keys it holds or refers to, each
+    with the number of its rule, and the rules it breaks by itself; all of them
+    are counted in one shuffle, and before it within each task.
     """
     tables = {
         "price_bars": bars,
@@ -172,36 +151,39 @@ def dq_constraints(
         "markets": markets,
         "fact_prices": fact,
     }
-    parts = [_row_rules(n, df) for n, df in tables.items()]
-    parts += [_unique_rule(n, tables[n], keys) for n, ks in UNIQUE.items() for keys in ks]
-    parts.append(_foreign_key("fact_prices", fact, "etf_key", fund_versions, "etf_key"))
-    parts.append(_foreign_key("fact_prices", fact, "market_key", markets, "market_key"))
-    date_ok = in_calendar(
-        F.make_date(
-            F.floor(F.col("date_key") / 10000).cast("int"),
-            (F.floor(F.col("date_key") / 100) % 100).cast("int"),
-            (F.col("date_key") % 100).cast("int"),
-        ),
-        start,
-        end,
-    )
-    bad_dates = fact.select(
-        F.count_if(F.col("date_key").isNotNull() & ~F.coalesce(date_ok, F.lit(False))).alias("failures")
-    ).select(
-        F.lit("fact_prices").alias("model"),
-        F.lit("date_key").alias("column_name"),
-        F.lit("foreign_key").alias("test"),
-        F.col("failures").cast("bigint"),
-    ).withColumn("passed", F.col("failures") == 0)
-    parts.append(bad_dates)
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select(
-        F.col("model").alias("table_name"),
-        F.col("test").alias("rule"),
-        "column_name",
-        F.col("failures").alias("violations"),
-        "passed",
-    )
+    rules: list[tuple[str, str, str]] = []
+    unique: list[int] = []
+    told: dict[str, list[Column]] = {name: [] for name in tables}
+
+    def tell(table: str, rule: int, when: Column, keys: Sequence[str] = (), rows: int = 1) -> None:
+        key = F.array(*(F.col(k).cast("string") for k in keys)).cast("array<string>")
+        entry = F.struct(F.lit(rule).alias("rule"), key.alias("key"), F.lit(rows).alias("rows"), F.lit(rows == 0).alias("known"))
+        told[table].append(F.when(when, entry))
+
+    for name in tables:
+        for rule, column, violated in _row_rules(name, start, end):
+            tell(name, len(rules), violated)
+            rules.append((name, rule, column))
+        for keys in UNIQUE[name]:
+            present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+            tell(name, len(rules), present, keys)
+            unique.append(len(rules))
+            primary = len(keys) == 1 and keys[0] in ("id", "etf_key", "market_key", "symbol")
+            rules.append((name, "primary_key" if primary else "unique", ",".join(keys)))
+    for column, parent in REFERENCES.items():
+        tell("fact_prices", len(rules), F.col(column).isNotNull(), [column])
+        tell(parent, len(rules), F.col(column).isNotNull(), [column], rows=0)
+        rules.append(("fact_prices", "foreign_key", column))
+
+    entries = [df.select(F.explode(F.array_compact(F.array(*told[name]))).alias("e")).select("e.*") for name, df in tables.items()]
+    per_key = reduce(DataFrame.unionByName, entries).groupBy("rule", "key").agg(F.sum("rows").alias("n"), F.max("known").alias("known"))
+    excess = F.when(F.col("known"), 0).when(F.col("rule").isin(unique), F.col("n") - 1).otherwise(F.col("n"))
+    counts = per_key.groupBy("rule").agg(F.sum(excess).alias("violations"))
+    names = bars.sparkSession.createDataFrame([(i, *r) for i, r in enumerate(rules)], "n int, table_name string, rule string, column_name string")
+    # Both sides have one row per rule.
+    found = names.join(F.broadcast(counts.withColumnRenamed("rule", "n")), "n", "left")
+    violations = F.coalesce("violations", F.lit(0)).cast("bigint")
+    return found.select("table_name", "rule", "column_name", violations.alias("violations"), (violations == 0).alias("passed"))
 
 
 # --------------------------------------------------------------------------

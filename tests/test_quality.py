@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import os
 
 from fundbars.operators import dimensions, models, quality, reports
 from fundbars.sources.schemas import FUND_VERSIONS, LOAD_CURSORS
@@ -32,6 +33,12 @@ def test_orphans_and_accepted_values(spark):
     assert tests[("symbol", "accepted_values")] == 1
 
 
+def catalog_constraints(spark, data_dir):
+    from fundbars import catalog
+
+    return catalog.dq_constraints(spark, os.path.join(data_dir, "sf0.001"))
+
+
 def test_constraints_count_seeded_defects(spark):
     bars, funds, _, _ = _star(spark)
     dup_funds = funds.unionByName(funds.limit(1)).unionByName(
@@ -51,6 +58,22 @@ def test_constraints_count_seeded_defects(spark):
     assert out[("price_bars", "unique", "symbol,price_date")] == 0
 
 
+def test_constraints_follow_the_references_of_the_fact(spark):
+    bars, funds, _, fact = _star(spark)
+    keys = [(20240402, 1, 1), (20240402, 77, 1), (20240403, 77, 8), (20241399, 2, None), (20391231, None, 1), (None, 3, 1)]
+    rows = spark.createDataFrame(keys, "date_key int, etf_key bigint, market_key bigint")
+    fact = rows.join(fact.drop("date_key", "etf_key", "market_key").limit(1))
+    cursors = spark.createDataFrame([], LOAD_CURSORS)
+    out = {r.column_name: (r.violations, r.passed) for r in quality.dq_constraints(bars, cursors, funds, markets_df(spark), fact).where("rule = 'foreign_key'").collect()}
+    assert out == {"etf_key": (2, False), "market_key": (1, False), "date_key": (2, False)}
+
+
+def test_constraints_read_each_table_once_and_shuffle_once_per_row(spark, data_dir):
+    df = catalog_constraints(spark, data_dir)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 5 and plan.count("Aggregate [rule") == 2
+
+
 def test_cursor_consistency_states(spark):
     bars = bars_df(spark, [("AAAA", "2024-04-02", "1", "1", "1", "1", 1), ("BBBB", "2024-04-02", "1", "1", "1", "1", 1),
                            ("CCCC", "2024-04-02", "1", "1", "1", "1", 1), ("DDDD", "2024-04-02", "1", "1", "1", "1", 1)])
