@@ -4,10 +4,11 @@ Layout under a warehouse root (any Hadoop-compatible URI)::
 
     bars/month=YYYYMM/          raw bars, partitioned by month
     cursors/v=NNNNNN/           load cursors, one full version per load
-    ledger/load=NNNNNN/         every request a load judged, with its outcome
+    ledger/load=NNNNNN/runs=N/  every request a load judged, with its outcome, by ranges of runs
     run_status/load=NNNNNN/     one outcome line per run and load
     quarantine/load=NNNNNN/     series records that could not become bars
     _commits/NNNNNN             marker written last by each load
+    _greatest_id/NNNNNN         greatest bar id given out up to a load
     _staging/NNNNNN/            scratch tables of one load
 
 Parquet has no transactions, so each load writes new versioned folders and
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +32,7 @@ from fundbars.operators.ingest import bar_upsert
 from fundbars.session import checkpoint_dir
 from fundbars.sources.schemas import LOAD_CURSORS, PRICE_BARS
 
+RUNS_PER_FOLDER = 1000
 BAR_COLUMNS = [f.name for f in PRICE_BARS.fields]
 STORED_BARS = T.StructType([*PRICE_BARS.fields, T.StructField("month", T.IntegerType())])
 
@@ -106,6 +108,9 @@ class Layout:
     def staging(self, load: int, name: str) -> str:
         return self.path("_staging", f"{load:06d}", name)
 
+    def greatest_id(self, load: int) -> str:
+        return self.path("_greatest_id", f"{load:06d}")
+
     def commit(self, load: int) -> str:
         return self.path("_commits", f"{load:06d}")
 
@@ -137,6 +142,21 @@ def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def run_range(run_id: str) -> Column:
+    """The number of the range that a run falls in; ledgers of requests keep a folder for each."""
+    return F.floor(F.col(run_id) / RUNS_PER_FOLDER).cast("bigint")
+
+
+def of_same_runs(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """Rows of a ledger from the folders that can hold the runs of ``requests``; no other file is read.
+
+    New files belong to recent runs and a few late ones, so what a load reads
+    does not grow with the ledger.
+    """
+    ranges = [r.runs for r in requests.select(run_range("run_id").alias("runs")).distinct().collect()]
+    return ledger.where(F.col("runs").isin(*(r for r in ranges if r is not None))).drop("runs")
+
+
 def committed_loads(spark: SparkSession, layout: Layout) -> list[int]:
     return sorted(int(n) for n in list_names(spark, layout.path("_commits")) if n.isdigit())
 
@@ -167,22 +187,36 @@ def initialize(spark: SparkSession, layout: Layout, bars: DataFrame, cursors: Da
     touch(spark, layout.commit(0))
 
 
+def touched_bars(spark: SparkSession, layout: Layout, batch: DataFrame) -> DataFrame:
+    """Stored bars of the months that a batch of bars falls in; no other month is read.
+
+    The months are named in the plan, since a join with them would not keep the
+    scan from reading all others.  There is one for each calendar month at most.
+    """
+    months = [r.month for r in batch.select(month_of(F.col("price_date")).alias("month")).distinct().collect()]
+    return read_bars(spark, layout).where(F.col("month").isin(*months))
+
+
+def greatest_id(spark: SparkSession, layout: Layout, load: int) -> int:
+    """The greatest bar id given out up to ``load``, as noted by it or the load before; read from the bars without such notes."""
+    for n in (load, load - 1):
+        if line := read_line(spark, layout.greatest_id(n)):
+            return int(line)
+    return read_bars(spark, layout).agg(F.max("id")).first()[0] or 0
+
+
 def upsert_touched_months(
     spark: SparkSession, layout: Layout, load: int, batch: DataFrame, now: TimestampLike
 ) -> None:
-    """Merge a batch into the stored bars, rewriting only the months it touches.
+    """Merge a batch into the stored bars, reading and rewriting only the months it touches.
 
-    The touched months' stored rows are selected by a semi-join on the
-    partition column (dynamic partition pruning), merged with the batch,
-    written to staging, and then swapped in with dynamic partition
-    overwrite; untouched months are not read or written.  New ids start
-    above the greatest id of the whole table.
+    The touched months' stored rows are merged with the batch, written to
+    staging, and then swapped in with dynamic partition overwrite.  New ids
+    start above the greatest id of the whole table.
     """
-    stored = read_bars(spark, layout)
+    touched = touched_bars(spark, layout, batch)
     batch = batch.withColumn("month", month_of(F.col("price_date")))
-    months = batch.select("month").distinct()
-    touched = stored.join(F.broadcast(months), "month", "left_semi")
-    floor = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("max_id"))
+    floor = spark.range(1).select(F.lit(greatest_id(spark, layout, load)).cast("bigint").alias("max_id"))
     merged = bar_upsert(touched, batch, now, id_floor=floor).withColumn("month", month_of(F.col("price_date")))
     stage = layout.staging(load, "bars")
     by_month(merged, "symbol", "price_date").write.mode("overwrite").partitionBy("month").parquet(stage)
@@ -194,13 +228,18 @@ def swap_staged_months(spark: SparkSession, layout: Layout, load: int) -> None:
 
     Swapping twice gives the same table.  A load that died here may have left
     a month half replaced; the staged copy is complete (it has its success
-    marker), so the next load first calls this for the one that died.
+    marker), so the next load first calls this for the one that died.  The
+    greatest id is noted before the swap, so ids of a load that died are not
+    given out again.
     """
     stage = layout.staging(load, "bars")
     if not exists(spark, f"{stage}/_SUCCESS"):
         return
     # Staged files are already one month each and sorted, so the swap copies them as they are.
-    replace_months(spark.read.schema(STORED_BARS).parquet(stage), layout.bars)
+    staged = spark.read.schema(STORED_BARS).parquet(stage)
+    top = max(greatest_id(spark, layout, load), staged.agg(F.max("id")).first()[0] or 0)
+    write_line(spark, layout.greatest_id(load), str(top))
+    replace_months(staged, layout.bars)
 
 
 def replace_months(df: DataFrame, path: str) -> None:

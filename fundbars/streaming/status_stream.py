@@ -3,7 +3,8 @@
 Copies of a landed file carry the same ``(run_id, request_seq)``.  Every
 micro-batch drops the requests that earlier ones have counted, however long ago,
 adds the rest to a stored ledger of counted requests, and adds their totals to a
-new version of the result table.  Both are written under the micro-batch's number
+new version of the result table.  The ledger is laid out by ranges of runs, so only
+the part with the new files' runs is read.  Both are written under the micro-batch's number
 and read only up to the one before, so a replayed micro-batch rewrites the same
 version and a restart neither loses nor doubles a count.
 """
@@ -20,7 +21,7 @@ from fundbars.streaming.bar_stream import landed_payload_stream
 
 KEY = ["landed_date", "status"]
 REQUEST_KEY = ["run_id", "request_seq"]
-LEDGER_SCHEMA = "run_id bigint, request_seq int, batch bigint"
+LEDGER_SCHEMA = "run_id bigint, request_seq int, batch bigint, runs bigint"
 COUNTS_SCHEMA = "landed_date date, status string, payloads bigint"
 
 
@@ -60,9 +61,10 @@ def start_status_stream(
         new = landed.dropDuplicates(REQUEST_KEY)
         if storage.exists(s, ledger):
             counted = s.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("batch") < batch_id)
-            new = new.join(counted.select(*REQUEST_KEY), REQUEST_KEY, "left_anti")
+            new = new.join(storage.of_same_runs(counted, landed).select(*REQUEST_KEY), REQUEST_KEY, "left_anti")
         path = f"{ledger}/batch={batch_id}"
-        new.write.mode("overwrite").parquet(path)
+        by_runs = new.withColumn("runs", storage.run_range("run_id")).repartitionByRange("run_id")
+        by_runs.write.mode("overwrite").partitionBy("runs").parquet(path)
         totals = s.read.schema(new.schema).parquet(path).groupBy(*KEY).agg(F.count("*").alias("payloads"))
         done = [int(n[2:]) for n in storage.list_names(s, root) if n.startswith("v=") and int(n[2:]) < batch_id]
         done = [v for v in done if storage.exists(s, f"{_version_path(root, v)}/_SUCCESS")]

@@ -4,10 +4,15 @@ pushed filters, pruned columns and month pruning on the written fact."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundbars import catalog
 from fundbars.operators import reports
+from fundbars.plans import storage
 from fundbars.plans.refresh import read_fact
+from fundbars.sources.tables import Tables
+from tests.fixtures import GOLDEN_BARS, bars_df
+from tests.payloads import cursors_df
 
 PURE = [
     "payload_classify",
@@ -74,7 +79,6 @@ def test_lookback_prunes_fact_months(spark, root, scratch_dir):
 
 def test_bodies_of_earlier_loads_are_not_shuffled(spark, data_dir):
     from fundbars.plans.incremental import new_payloads
-    from fundbars.sources.tables import Tables
 
     payloads = Tables(spark, os.path.join(data_dir, "sf0.001")).quote_payloads
     new = payloads.select("run_id", "request_seq").where("run_id % 7 = 0").distinct()
@@ -84,3 +88,37 @@ def test_bodies_of_earlier_loads_are_not_shuffled(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def _files_read(df):
+    """Names of the folders whose files a plan reads."""
+    return {part for r in df.select(F.input_file_name().alias("f")).distinct().collect() for part in r.f.split("/") if "=" in part}
+
+
+def test_a_load_reads_only_touched_months_and_runs(spark, data_dir, scratch_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    layout = storage.Layout(scratch_dir)
+    storage.initialize(spark, layout, t.price_bars, t.load_cursors)
+    last = t.price_bars.agg(F.max("price_date")).first()[0]
+    batch = t.price_bars.where(F.col("price_date") == F.lit(last))
+    touched = storage.touched_bars(spark, layout, batch)
+    assert _files_read(touched) == {f"month={last:%Y%m}"}
+    scan = next(x for x in touched._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in x)
+    assert f"{last:%Y%m}" in scan.split("PartitionFilters")[1].split("]")[0]
+
+    ledger = spark.range(5000).select(F.col("id").alias("run_id"), storage.run_range("id").alias("runs"))
+    ledger.write.partitionBy("runs").parquet(f"{scratch_dir}/requests")
+    found = storage.of_same_runs(spark.read.parquet(f"{scratch_dir}/requests"), spark.createDataFrame([(4999,), (17,)], "run_id bigint"))
+    assert _files_read(found) == {"runs=0", "runs=4"}
+
+
+def test_bar_ids_are_not_given_out_twice_after_a_load_that_died(spark, scratch_dir):
+    layout = storage.Layout(scratch_dir)
+    storage.initialize(spark, layout, bars_df(spark), cursors_df(spark, {}))
+    one, other = (bars_df(spark, [("SPY", day, "1", "1", "1", "1", 1)]) for day in ("2024-05-02", "2024-06-03"))
+    storage.upsert_touched_months(spark, layout, 1, one, "2024-06-04 00:00:00")
+    # The first load left no commit, so the next has its number.
+    storage.upsert_touched_months(spark, layout, 1, other, "2024-06-04 00:00:00")
+    ids = [r.id for r in storage.read_bars(spark, layout).select("id").collect()]
+    assert len(set(ids)) == len(ids) == len(GOLDEN_BARS) + 2
+    assert storage.greatest_id(spark, layout, 1) == storage.greatest_id(spark, layout, 2) == max(ids)
