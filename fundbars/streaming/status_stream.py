@@ -56,7 +56,15 @@ def start_status_stream(
 
     ledger = f"{root.rstrip('/')}/_counted"
 
-    def merge(landed: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # Keys and labels are small; kept, they spare the later steps reading and parsing the bodies again.
+        landed = batch.persist()
+        try:
+            add_new(landed, batch_id)
+        finally:
+            landed.unpersist()
+
+    def add_new(landed: DataFrame, batch_id: int) -> None:
         s = landed.sparkSession
         new = landed.dropDuplicates(REQUEST_KEY)
         if storage.exists(s, ledger):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundbars import catalog
+from fundbars.functions.payload import response_status
 from fundbars.operators import reports
 from fundbars.plans import storage
 from fundbars.plans.refresh import read_fact
@@ -112,6 +113,13 @@ def test_a_load_reads_only_touched_months_and_runs(spark, data_dir, scratch_dir)
     assert _files_read(found) == {"runs=0", "runs=4"}
 
 
+def test_a_response_is_parsed_once_for_all_its_rules(spark, data_dir):
+    payloads = Tables(spark, os.path.join(data_dir, "sf0.001")).quote_payloads
+    labels = payloads.select(response_status(F.col("http_status"), F.col("body")).alias("status"))
+    # One parse as an array's element, and one that only bodies with a bracket need.
+    assert labels._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
+
+
 def test_bar_ids_are_not_given_out_twice_after_a_load_that_died(spark, scratch_dir):
     layout = storage.Layout(scratch_dir)
     storage.initialize(spark, layout, bars_df(spark), cursors_df(spark, {}))
