@@ -113,6 +113,21 @@ def test_a_load_reads_only_touched_months_and_runs(spark, data_dir, scratch_dir)
     assert _files_read(found) == {"runs=0", "runs=4"}
 
 
+def test_run_ids_that_are_times_share_ledger_folders(spark, scratch_dir):
+    # Three years of daily runs, named by their start in milliseconds.
+    runs = spark.range(1000).select((F.lit(849_391_201_000) - F.col("id") * 86_400_000).alias("run_id"))
+    ledger = runs.withColumn("runs", storage.run_range("run_id"))
+    assert ledger.select("runs").distinct().count() <= 12
+    ledger.write.partitionBy("runs").parquet(f"{scratch_dir}/new")
+    # A ledger of narrower ranges is still found.
+    runs.limit(3).withColumn("runs", F.floor(F.col("run_id") / 1000)).write.partitionBy("runs").parquet(f"{scratch_dir}/old")
+    newest = runs.limit(1)
+    for name in ("new", "old"):
+        found = storage.of_same_runs(spark.read.parquet(f"{scratch_dir}/{name}"), newest)
+        assert found.join(newest, "run_id").count() == 1
+    assert _files_read(storage.of_same_runs(spark.read.parquet(f"{scratch_dir}/new"), newest)) == {"runs=840000000"}
+
+
 def test_a_response_is_parsed_once_for_all_its_rules(spark, data_dir):
     payloads = Tables(spark, os.path.join(data_dir, "sf0.001")).quote_payloads
     labels = payloads.select(response_status(F.col("http_status"), F.col("body")).alias("status"))
