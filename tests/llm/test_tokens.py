@@ -48,6 +48,23 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
     assert asked.count(" word0") == 3
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_signs_stand_beside_it(name):
+    encoder = library_encoder.__wrapped__(_path(name))
+    asked, encode = [], encoder.encode
+    encoder.encode = lambda strings: asked.extend(strings) or encode(strings)
+    texts = ["A tree, tree. tree!", "The tree; tree?\nTree (tree) don't tree,tree", "é,e\u0301 bush:\n\nb 1,2a <|endoftext|>tree."]
+    assert encoder(texts) == _expected(name, texts)
+    assert [s for s in asked if s.startswith(" tree")] == [" tree"]
+
+
+def test_ids_are_made_for_a_few_texts_at_a_time():
+    asked = []
+    encoder = tokens.WordwiseEncoder(lambda strings: asked.append(strings) or [s.encode() for s in strings], texts_at_once=2)
+    assert next(encoder.each(["a b", None, "c d", "e"])) == b"a b"
+    assert asked == [["a", "", " b"]]
+
+
 def test_pair_index_round_trip(spark):
     path = _path("byte_bpe_50k.json")
     encoded = pair_index_bpe.encode_documents(documents(spark, list(enumerate(TEXTS))), path)
