@@ -96,6 +96,14 @@ def test_token_store_keeps_order_places_and_ids(spark, scratch_dir, monkeypatch)
     assert (token_store.read_ids(spark, f"{scratch_dir}/store", 40, 300) == whole[40:340]).all()
 
 
+def test_documents_are_cut_as_the_library_encodes_them(spark):
+    texts = TEXTS + [f"Tree, {prose(i, 40)}. tree!" for i in range(20)]
+    found = packing.cut_documents(documents(spark, list(enumerate(texts))), 16, _path("word_bpe_49k.json")).collect()
+    whole = [x + bytes(4) for x in _expected("word_bpe_49k.json", texts)]
+    pieces = [(i, k, low // 4, len(x[low : low + 64]) // 4, zlib.crc32(x[low : low + 64])) for i, x in enumerate(whole) for k, low in enumerate(range(0, len(x), 64))]
+    assert sorted(map(tuple, found)) == pieces
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     rows = [(i, prose(i, 5 + i * 3)) for i in range(60)] + [(None, None), (7, ""), (7, "")]
     found = packing.pack_documents(documents(spark, rows), 64, _path("word_bpe_49k.json")).collect()
