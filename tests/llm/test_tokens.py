@@ -65,6 +65,19 @@ def test_ids_are_made_for_a_few_texts_at_a_time():
     assert asked == [["a", "", " b"]]
 
 
+def test_texts_are_split_together_up_to_a_number_of_bytes(monkeypatch):
+    monkeypatch.setattr(tokens, "BYTES_AT_ONCE", 7, raising=False)
+    asked = []
+    encoder = tokens.WordwiseEncoder(lambda strings: asked.append(strings) or [s.encode() for s in strings])
+    assert encoder(["a b", "c d", "a longer text", "e b", ""]) == [b"a b", b"c d", b"a longer text", b"e b", b""]
+    assert asked == [["a", "c", " b", " d"], ["a", " longer", " text"], ["e", ""]]
+
+
+def test_plain_words_have_the_ids_that_the_library_gives_them():
+    texts = ["Tree iPhone TeX\nTree", "s t re ve", " a B", "x" * 300 + " " + "Ab" * 200]
+    assert library_encoder(_path("byte_bpe_50k.json"))(texts) == _expected("byte_bpe_50k.json", texts)
+
+
 def test_pair_index_round_trip(spark):
     path = _path("byte_bpe_50k.json")
     encoded = pair_index_bpe.encode_documents(documents(spark, list(enumerate(TEXTS))), path)
