@@ -1,9 +1,11 @@
 """Operators on document texts against brute-force versions, with odd rows in every table."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,19 @@ def test_language_errors_and_empty_tables(spark):
     assert [r.lang_pred for r in language_id.identify_languages(docs, none).collect()] == ["und", "und"]
 
 
+def test_profiles_of_few_texts_are_held_at_once():
+    known = language_id.LanguageProfiles(("a", "b"), language_id.text_profiles(["tree", "wood"], [0, 1], 2))
+    texts = pa.array(["a tree", None, "the wood", "1"] * 5000)
+    language_id.tell_languages(texts[:4], known)
+    tracemalloc.start()
+    found, _ = language_id.tell_languages(texts, known)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == ["a", "und", "b", "und"] * 5000
+    # All profiles together take 164 MB.
+    assert peak < 100_000_000
+
+
 def _sets(text, n):
     words = WORD.findall((text or "").lower())
     return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} if len(words) >= n else {tuple(words)} - {()}

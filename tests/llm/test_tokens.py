@@ -73,6 +73,13 @@ def test_texts_are_split_together_up_to_a_number_of_bytes(monkeypatch):
     assert asked == [["a", "c", " b", " d"], ["a", " longer", " text"], ["e", ""]]
 
 
+def test_a_caller_can_have_fewer_bytes_encoded_together():
+    asked = []
+    encoder = tokens.WordwiseEncoder(lambda strings: asked.append(strings) or [s.encode() for s in strings])
+    assert next(encoder.each(["a b", "c d", "e f"], 7)) == b"a b"
+    assert asked == [["a", "c", " b", " d"]]
+
+
 def test_plain_words_have_the_ids_that_the_library_gives_them():
     texts = ["Tree iPhone TeX\nTree", "s t re ve", " a B", "x" * 300 + " " + "Ab" * 200]
     assert library_encoder(_path("byte_bpe_50k.json"))(texts) == _expected("byte_bpe_50k.json", texts)
